@@ -75,6 +75,10 @@ def withheld_events(df: DataFrame, shard_by: Sequence[str] = ("relay",),
     return out.filter(~F.col("_full")).withColumnRenamed("slot", "position").drop("_full")
 
 
+def _field_of(name: str):
+    return lambda s: s[name]
+
+
 def batch_summaries(batched: DataFrame, items: dict[str, Column],
                     shard_by: Sequence[str] = ("relay",), order_col: str = "request_id",
                     time_col: str | None = "received_at") -> DataFrame:
@@ -92,7 +96,7 @@ def batch_summaries(batched: DataFrame, items: dict[str, Column],
            F.transform("_slots", lambda s: s["_o"]).alias(f"{order_col}s")]
     if time_col:
         out.append(F.element_at("_slots", -1)["_t"].alias("batch_time"))
-    out += [F.transform("_slots", lambda s, n=name: s[n]).alias(name) for name in items]
+    out += [F.transform("_slots", _field_of(name)).alias(name) for name in items]
     return grouped.select(*out)
 
 

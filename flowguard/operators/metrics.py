@@ -168,14 +168,14 @@ def merge_metrics(stored: DataFrame, counts: DataFrame, epoch_id: Column | int)
     latest = latest_metrics_per_file(stored).select(
         "filename", F.col("epoch_id").alias("_se"), F.col("compliant_count").alias("_sc"),
         F.col("non_compliant_count").alias("_sn"))
-    fresh = counts.select("filename", F.lit(True).alias("_fresh"),
+    epoch = epoch_id if isinstance(epoch_id, Column) else F.lit(epoch_id).cast("bigint")
+    fresh = counts.select("filename", F.lit(True).alias("_fresh"), epoch.alias("_fe"),
                           "compliant_count", "non_compliant_count")
     merged = fresh.join(latest, "filename", "full_outer")
-    epoch = epoch_id if isinstance(epoch_id, Column) else F.lit(epoch_id).cast("bigint")
     is_fresh = F.col("_fresh").isNotNull()
     return merged.select(
         "filename",
-        F.when(is_fresh, epoch).otherwise(F.col("_se")).alias("epoch_id"),
+        F.when(is_fresh, F.col("_fe")).otherwise(F.col("_se")).alias("epoch_id"),
         F.when(is_fresh, F.col("compliant_count")).otherwise(F.col("_sc")).alias("compliant_count"),
         F.when(is_fresh, F.col("non_compliant_count")).otherwise(F.col("_sn"))
         .alias("non_compliant_count"))

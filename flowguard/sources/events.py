@@ -11,11 +11,13 @@ from flowguard.session import allow_duplicate_json_keys
 def event_of(body: Column) -> Column:
     """The leading JSON object of a body as a VARIANT, else NULL.
 
-    White space before the object is skipped and text after it is ignored.
-    A repeated key keeps its last value; integers keep every digit.  Arrays,
-    JSON null, empty and malformed bodies give NULL.
+    White space before the object is skipped and text after it is ignored:
+    ``get_json_object(body, '$')`` yields the text of the first complete
+    JSON value only.  A repeated key keeps its last value; integers keep
+    every digit.  Arrays, JSON null, empty and malformed bodies give NULL.
     """
-    return F.when(body.rlike("^[ \\t\\n\\r]*\\{"), F.try_parse_json(body))
+    leading = F.get_json_object(body, "$")
+    return F.when(body.rlike("^[ \\t\\n\\r]*\\{"), F.try_parse_json(leading))
 
 
 def decode_events(df: DataFrame, body_col: str = "body",
