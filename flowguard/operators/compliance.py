@@ -97,15 +97,22 @@ def cidr_ranges(whitelist: DataFrame) -> DataFrame:
 
     Two CIDR blocks are either disjoint or nested, so dropping every block
     contained in another leaves disjoint ranges, and a lookup matches at most
-    one of them.
+    one of them.  A block of prefix length p is contained in another exactly
+    when one of its p shorter prefixes is itself a listed block; each block
+    lists those prefixes and they are equi-joined against the blocks, so the
+    test needs no pairwise comparison.
     """
     lo, hi = cidr_bounds(F.col("value"))
     blocks = (whitelist.filter(F.col("kind") == "cidr").select(lo.alias("lo"), hi.alias("hi"))
-              .filter(F.col("lo").isNotNull()).distinct())
-    outer = blocks.select(F.col("lo").alias("o_lo"), F.col("hi").alias("o_hi"))
-    contained = ((outer["o_lo"] <= blocks["lo"]) & (outer["o_hi"] >= blocks["hi"])
-                 & ((outer["o_lo"] != blocks["lo"]) | (outer["o_hi"] != blocks["hi"])))
-    return blocks.join(F.broadcast(outer), contained, "left_anti")
+              .filter(F.col("lo").isNotNull()).distinct()
+              .withColumn("plen", 32 - F.bit_count(F.col("hi") - F.col("lo"))))
+    prefixes = (blocks.filter(F.col("plen") > 0)
+                .select("lo", "hi", F.explode(F.sequence(F.lit(0), F.col("plen") - 1)).alias("q"))
+                .select("lo", "hi", "q",
+                        F.expr("shiftleft(shiftright(lo, 32 - q), 32 - q)").alias("p_lo")))
+    listed = blocks.select(F.col("lo").alias("p_lo"), F.col("plen").alias("q"))
+    nested = prefixes.join(listed, ["p_lo", "q"], "left_semi").select("lo", "hi")
+    return blocks.select("lo", "hi").join(nested, ["lo", "hi"], "left_anti")
 
 
 # Ranges are spread over /16 blocks for the shuffle-join form of the lookup.
