@@ -7,11 +7,10 @@ their own tables, and landed files are matched against announced names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowguard import tables
 from flowguard.operators import intake as I
-from flowguard.session import broadcast_if_small, fresh_location, use_utc
+from flowguard.session import fresh_location, use_utc
 from flowguard.sinks.tables import read_table, write_table
 from flowguard.sources import announcements as A
 from flowguard.sources import flow_json as J
@@ -113,15 +112,5 @@ def flow_lines_object_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def announced_object_lines(landed: DataFrame, announced: DataFrame) -> DataFrame:
     """Lines and objects per announced name over a landing table partitioned
-    by ``filename``.
-
-    The announced names are de-duplicated and broadcast behind a size check,
-    and the semi-join on the partition column lets dynamic partition pruning
-    skip every unannounced object's partition at scan time, so those
-    objects are never opened.
-    """
-    distinct = broadcast_if_small(announced.select("filename").filter(
-        F.col("filename").isNotNull()).distinct())
-    kept = landed.join(distinct, "filename", "left_semi")
-    return kept.groupBy("filename").agg(F.count(F.lit(1)).alias("lines"),
-                                        F.countDistinct("object_path").alias("objects"))
+    by ``filename``; unannounced partitions are pruned at scan time."""
+    return I.announced_object_lines(landed, announced)
