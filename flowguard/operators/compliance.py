@@ -115,10 +115,18 @@ def cidr_ranges(whitelist: DataFrame) -> DataFrame:
     return blocks.select("lo", "hi").join(nested, ["lo", "hi"], "left_anti")
 
 
-# Ranges are spread over /16 blocks for the shuffle-join form of the lookup.
+# Ranges are looked up by the /16 block of the address.  The ranges are
+# disjoint, so the blocks they list number at most 2^16 plus two per range.
 _BLOCK_BITS = 16
 
 
+def range_blocks(ranges: DataFrame) -> DataFrame:
+    """One row (block, lo, hi) per /16 block that a range (lo, hi) touches."""
+    return ranges.select(
+        F.explode(F.sequence(F.shiftright("lo", _BLOCK_BITS),
+                             F.shiftright("hi", _BLOCK_BITS))).alias("block"), "lo", "hi")
+
+
 def with_cidr_flags(df: DataFrame, ranges: DataFrame,
                     flags: Sequence[tuple[str, str]] = (("src_ip", "src_listed"),
                                                         ("dst_ip", "dst_listed")),
@@ -126,29 +134,24 @@ def with_cidr_flags(df: DataFrame, ranges: DataFrame,
     """Add one boolean per (address column, flag name): the address is a
     valid IPv4 address inside one of the disjoint ``ranges`` (lo, hi).
 
-    A small range set is broadcast and probed with a range condition.  A
-    large one is spread over /16 blocks and equi-joined on the block, so the
-    lookup stays a shuffle join.
+    Each address is equi-joined with the ranges on its /16 block and then
+    checked against the bounds, so a lookup is a hash probe rather than a
+    scan of all ranges.  The block table is broadcast when it has at most
+    ``limit`` rows; beyond that it is a shuffle join on the block, and
+    adaptive execution splits the partitions of busy blocks.
     """
-    small = ranges.limit(limit + 1).count() <= limit
+    blocks = broadcast_if_small(range_blocks(ranges), limit)
     out = df
     for col, flag in flags:
         num = f"_{flag}_n"
         out = out.withColumn(num, ipv4_number(F.col(col)))
-        if small:
-            side = F.broadcast(ranges.select(F.col("lo").alias(f"_{flag}_lo"),
-                                             F.col("hi").alias(f"_{flag}_hi")))
-            cond = out[num].between(side[f"_{flag}_lo"], side[f"_{flag}_hi"])
-        else:
-            side = ranges.select(
-                F.explode(F.sequence(F.shiftright("lo", _BLOCK_BITS),
-                                     F.shiftright("hi", _BLOCK_BITS))).alias(f"_{flag}_b"),
-                F.col("lo").alias(f"_{flag}_lo"), F.col("hi").alias(f"_{flag}_hi"))
-            cond = ((F.shiftright(out[num], _BLOCK_BITS) == side[f"_{flag}_b"])
-                    & out[num].between(side[f"_{flag}_lo"], side[f"_{flag}_hi"]))
+        side = blocks.select(F.col("block").alias(f"_{flag}_b"), F.col("lo").alias(f"_{flag}_lo"),
+                             F.col("hi").alias(f"_{flag}_hi"))
+        cond = ((F.shiftright(out[num], _BLOCK_BITS) == side[f"_{flag}_b"])
+                & out[num].between(side[f"_{flag}_lo"], side[f"_{flag}_hi"]))
         out = (out.join(side, cond, "left")
                .withColumn(flag, F.col(f"_{flag}_lo").isNotNull())
-               .drop(*[c for c in side.columns], num))
+               .drop(*side.columns, num))
     return out
 
 
