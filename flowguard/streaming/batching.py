@@ -66,13 +66,16 @@ class StreamBatches:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        state_cols = ["next_batch_no", "pending"]
         if E.committed(spark, self.cursor, self.cursor_schema, epoch_id):
+            E.snapshot_if_due(spark, self.cursor, self.cursor_schema, self.shard_by, state_cols,
+                              epoch_id)
             return
         cols = [f.name for f in self.row.fields]
         arrived = batch.select(*cols)
         shards = arrived.select(*self.shard_by).distinct()
-        before = E.read_before(spark, self.cursor, self.cursor_schema, epoch_id)
-        state = E.latest_per_key(before, self.shard_by, ["next_batch_no", "pending"])
+        state = E.latest_before(spark, self.cursor, self.cursor_schema, self.shard_by,
+                                state_cols, epoch_id)
         state = state.join(shards, self.shard_by, "left_semi")
         carried = state.select(F.explode("pending").alias("_p")).select("_p.*")
         rows = arrived.unionByName(carried)
@@ -100,6 +103,8 @@ class StreamBatches:
                                         .alias("pending")), self.cursor, epoch_id)
         finally:
             numbered.unpersist()
+        E.snapshot_if_due(spark, self.cursor, self.cursor_schema, self.shard_by, state_cols,
+                          epoch_id)
 
 
 def emitted_batches(spark: SparkSession, output: str, row: T.StructType,

@@ -40,6 +40,8 @@ COUNTS = T.StructType([
     T.StructField("non_compliant_count", T.LongType()),
 ])
 
+COUNT_COLUMNS = ["compliant_count", "non_compliant_count"]
+
 METRICS = T.StructType(list(COUNTS.fields) + [T.StructField("timestamp", T.TimestampType())])
 
 PER_RECORD = T.StructType([T.StructField("seq", T.LongType())] + list(COUNTS.fields))
@@ -73,10 +75,14 @@ def stream_compliance_counts(flows: DataFrame,
 def latest_counts(spark: SparkSession, location: str, schema: T.StructType = METRICS,
                   before: int | None = None) -> DataFrame:
     """The latest stored counts per file, optionally from epochs before
-    ``before`` only."""
-    rows = (E.read_epochs(spark, location, schema) if before is None
-            else E.read_before(spark, location, schema, before))
-    return E.latest_per_key(rows, ["filename"], ["compliant_count", "non_compliant_count"])
+    ``before`` only (then starting from the newest snapshot below it)."""
+    if before is not None:
+        return E.latest_before(spark, location, schema, ["filename"], COUNT_COLUMNS, before)
+    return E.latest_per_key(E.read_epochs(spark, location, schema), ["filename"], COUNT_COLUMNS)
+
+
+def _snapshot(spark: SparkSession, location: str, schema: T.StructType, epoch_id: int) -> None:
+    E.snapshot_if_due(spark, location, schema, ["filename"], COUNT_COLUMNS, epoch_id)
 
 
 class MetricsSink:
@@ -137,6 +143,7 @@ class PerRecordCounts:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if E.committed(spark, self.state, COUNTS, epoch_id):
+            _snapshot(spark, self.state, COUNTS, epoch_id)
             return
         batch = batch.select(self.order_col, "filename", "subnet").persist()
         try:
@@ -159,6 +166,7 @@ class PerRecordCounts:
             E.write_epoch(per_file, self.state, epoch_id)
         finally:
             batch.unpersist()
+        _snapshot(spark, self.state, COUNTS, epoch_id)
 
 
 class AccumulatedCounts:
@@ -182,6 +190,7 @@ class AccumulatedCounts:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if E.committed(spark, self.metrics, METRICS, epoch_id):
+            _snapshot(spark, self.metrics, METRICS, epoch_id)
             return
         ok = F.col(self.ok_col)
         fresh = batch.groupBy("filename").agg(F.count_if(ok).alias("_c"),
@@ -210,3 +219,4 @@ class AccumulatedCounts:
             E.write_epoch(stamped, self.metrics, epoch_id)
         finally:
             merged.unpersist()
+        _snapshot(spark, self.metrics, METRICS, epoch_id)

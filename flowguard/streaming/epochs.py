@@ -9,7 +9,12 @@ stamps unchanged.
 
 State that a micro-batch needs from its predecessors (counters per file,
 events still pending per relay) is read from partitions of *earlier*
-epochs only; the current partition is never an input to itself.
+epochs only; the current partition is never an input to itself.  So that
+this read does not grow with the stream's age, every ``SNAPSHOT_EVERY``
+epochs the latest value per key is also written whole to a snapshot table
+beside the epochs (``<location>/_snapshots``, a folder Spark's readers of
+``location`` skip).  A read then takes the newest snapshot and the few
+epochs after it; without one it falls back to all earlier epochs.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH = "epoch_id"
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_EVERY = 32
 
 
 def with_epoch(schema: T.StructType) -> T.StructType:
@@ -29,10 +36,12 @@ def ensure_table(spark: SparkSession, location: str, schema: T.StructType) -> No
     """Create an empty epoch table at ``location`` unless one is there.
 
     Appending an empty frame creates the folder (and nothing else when it
-    already exists), so readers with a declared schema find a table.
+    already exists), so readers with a declared schema find a table.  Its
+    snapshot table is created the same way.
     """
-    (spark.createDataFrame([], with_epoch(schema)).write.mode("append")
-     .partitionBy(EPOCH).parquet(location))
+    for path in (location, snapshot_location(location)):
+        (spark.createDataFrame([], with_epoch(schema)).write.mode("append")
+         .partitionBy(EPOCH).parquet(path))
 
 
 def read_epochs(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
@@ -74,3 +83,57 @@ def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataF
     packed = F.struct(*[F.col(v) for v in values])
     latest = rows.groupBy(*keys).agg(F.max_by(packed, F.col(EPOCH)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
+
+
+def snapshot_location(location: str) -> str:
+    return f"{location.rstrip('/')}/{SNAPSHOTS}"
+
+
+def _snapshot_epoch(epoch_id: int, every: int) -> int:
+    """The newest epoch below ``epoch_id`` that takes a snapshot, or -1."""
+    return ((epoch_id // every) * every) - 1 if epoch_id >= every else -1
+
+
+def _latest_since(spark: SparkSession, location: str, schema: T.StructType, keys: list[str],
+                  values: list[str], epoch_id: int, snap: int) -> DataFrame:
+    cols = keys + values + [EPOCH]
+    if snap >= 0 and committed(spark, snapshot_location(location), schema, snap):
+        base = read_epochs(spark, snapshot_location(location), schema).filter(
+            F.col(EPOCH) == snap)
+        recent = read_epochs(spark, location, schema).filter(
+            (F.col(EPOCH) > snap) & (F.col(EPOCH) < epoch_id))
+        rows = base.select(*cols).unionByName(recent.select(*cols))
+    else:
+        rows = read_before(spark, location, schema, epoch_id).select(*cols)
+    return latest_per_key(rows, keys, values)
+
+
+def latest_before(spark: SparkSession, location: str, schema: T.StructType, keys: list[str],
+                  values: list[str], epoch_id: int, every: int | None = None) -> DataFrame:
+    """The latest value columns per key over the epochs before ``epoch_id``.
+
+    Reads the newest committed snapshot below ``epoch_id`` and the epochs
+    after it, or every earlier epoch when there is no such snapshot.
+    """
+    return _latest_since(spark, location, schema, keys, values, epoch_id,
+                         _snapshot_epoch(epoch_id, every or SNAPSHOT_EVERY))
+
+
+def snapshot_if_due(spark: SparkSession, location: str, schema: T.StructType, keys: list[str],
+                    values: list[str], epoch_id: int, every: int | None = None) -> None:
+    """After epoch ``epoch_id`` is written, store the latest value per key
+    as a snapshot when this epoch is one that takes snapshots.
+
+    The snapshot is the previous snapshot plus the epochs since, all
+    committed, so writing it again after a restart gives the same rows.
+    Columns of ``schema`` outside ``keys`` and ``values`` are stored as NULL.
+    """
+    every = every or SNAPSHOT_EVERY
+    if (epoch_id + 1) % every:
+        return
+    latest = _latest_since(spark, location, schema, keys, values, epoch_id + 1,
+                           epoch_id - every)
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
+              if f.name not in keys and f.name not in values]
+    write_epoch(latest.select(*keys, *values, *others).select(*schema.fieldNames()),
+                snapshot_location(location), epoch_id)
