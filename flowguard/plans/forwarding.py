@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowguard import tables
 from flowguard.operators import forwarding as W
+from flowguard.sinks import http as H
 from flowguard.session import fresh_location, use_utc
 from flowguard.sinks.tables import read_table, write_table
 from flowguard.sources.events import decode_events as decode
@@ -168,3 +169,31 @@ def dead_letter_batches(spark: SparkSession, folder: str) -> DataFrame:
     table."""
     _, dead_at = _deliver(spark, folder, FAILOVER_POOL, W.concat_payload(F.col("envelopes")))
     return read_table(spark, dead_at).select("relay", "batch_no", "status", "payload")
+
+
+def forward_events_live(spark: SparkSession, folder: str, pool: str = FAILOVER_POOL,
+                        transport=H.UrllibTransport, token_env: str | None = "COLLECTOR_TOKEN",
+                        timeout: float = H.DEFAULT_TIMEOUT) -> DataFrame:
+    """Post every full batch to the collectors of ``pool`` and record what
+    they answered.
+
+    The failover pool gets envelope payloads and tries its urls in each
+    batch's own order; the simple pool gets JSON-array payloads.  The
+    receipts are written once (posting happens in that one write), and the
+    dead letters are taken from the stored receipts, so nothing is posted
+    twice by a later read.  Returns the stored receipts.
+    """
+    summaries = full_batches(spark, folder)
+    payload = (W.concat_payload(F.col("envelopes")) if pool == FAILOVER_POOL
+               else W.array_payload(F.col("bodies")))
+    batches = summaries.select("relay", "batch_no", payload.alias("payload"))
+    ranked = _ranked(spark, folder, batches.select("relay", "batch_no"), pool)
+    receipts = H.deliver_with_failover(H.failover_requests(batches, ranked),
+                                       token_env=token_env, timeout=timeout, transport=transport)
+    run = fresh_location(spark, f"live-{pool}")
+    receipts_at = write_table(receipts, f"{run}/receipts")
+    stored = read_table(spark, receipts_at)
+    dead = (stored.filter(~F.col("delivered")).select("relay", "batch_no", "status")
+            .join(batches, ["relay", "batch_no"]))
+    write_table(dead, f"{run}/dead_letters")
+    return stored
