@@ -91,8 +91,9 @@ def compliance_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compliance_counts_literal(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts as the reference job wires them: only flows with an unlisted
-    endpoint reach the counter, which then splits them by subnet."""
+    """Per-file counts of the legacy metrics wiring: only flows with an
+    unlisted endpoint reach the counter, which then splits them by subnet.
+    Kept so its figures can be reproduced and compared with the full counts."""
     flagged = C.with_listed_flags(records_by_file(spark, folder), ip_whitelist(spark, folder))
     return M.compliance_counts(C.either_endpoint_unlisted(flagged))
 
