@@ -121,10 +121,11 @@ _BLOCK_BITS = 16
 
 
 def range_blocks(ranges: DataFrame) -> DataFrame:
-    """One row (block, lo, hi) per /16 block that a range (lo, hi) touches."""
+    """One row per /16 block that a range (lo, hi) touches: ``block`` and
+    the range's columns."""
     return ranges.select(
         F.explode(F.sequence(F.shiftright("lo", _BLOCK_BITS),
-                             F.shiftright("hi", _BLOCK_BITS))).alias("block"), "lo", "hi")
+                             F.shiftright("hi", _BLOCK_BITS))).alias("block"), *ranges.columns)
 
 
 def with_cidr_flags(df: DataFrame, ranges: DataFrame,
@@ -165,3 +166,38 @@ def either_endpoint_unlisted(df: DataFrame, src_flag: str = "src_listed",
                              dst_flag: str = "dst_listed") -> DataFrame:
     """Rows where at least one endpoint is unlisted (flags from a lookup)."""
     return df.filter(~(F.col(src_flag) & F.col(dst_flag)))
+
+
+def cidr_entries(whitelist: DataFrame) -> DataFrame:
+    """``(entry_id, value, lo, hi)`` of every valid CIDR entry, nested and
+    repeated ones included."""
+    lo, hi = cidr_bounds(F.col("value"))
+    return (whitelist.filter(F.col("kind") == "cidr")
+            .select("entry_id", "value", lo.alias("lo"), hi.alias("hi"))
+            .filter(F.col("lo").isNotNull()))
+
+
+def cidr_entry_coverage(df: DataFrame, whitelist: DataFrame,
+                        limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Per valid CIDR entry: flows (``seq``) with a source or destination
+    inside it, and the distinct addresses seen inside it.  Entries nothing
+    matched are kept with zeros, so stale entries show up.
+
+    Addresses are matched by /16 block like ``with_cidr_flags``; the block
+    table of the entries is broadcast behind a size check.
+    """
+    entries = cidr_entries(whitelist)
+    blocks = broadcast_if_small(range_blocks(entries.select("entry_id", "lo", "hi"))
+                                .select("block", F.col("lo").alias("_lo"),
+                                        F.col("hi").alias("_hi"), "entry_id"), limit)
+    addresses = (df.select("seq", F.explode(F.array("src_ip", "dst_ip")).alias("addr"))
+                 .select("seq", "addr", ipv4_number(F.col("addr")).alias("_n"))
+                 .filter(F.col("_n").isNotNull()))
+    cond = ((F.shiftright(addresses["_n"], _BLOCK_BITS) == blocks["block"])
+            & addresses["_n"].between(blocks["_lo"], blocks["_hi"]))
+    hits = addresses.join(blocks, cond).groupBy("entry_id").agg(
+        F.countDistinct("seq").alias("flows"), F.countDistinct("addr").alias("addresses"))
+    return (entries.select("entry_id", "value").join(hits, "entry_id", "left")
+            .select("entry_id", "value",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("flows", "addresses")]))

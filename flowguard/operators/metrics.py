@@ -74,6 +74,19 @@ def noncompliant_traffic_by_subnet(flows: DataFrame,
         F.countDistinct("src_ip").alias("sources"))
 
 
+def noncompliant_flows_by_protocol(flows: DataFrame,
+                                   whitelist: Sequence[str] = SUBNET_WHITELIST) -> DataFrame:
+    """Per protocol value as stored (NULL is its own group): all flows,
+    non-compliant flows and their bytes, to spot services that bypass the
+    subnet whitelist.  The aggregate combines map-side, so a protocol that
+    carries most of the traffic costs one partial row per task."""
+    ok = subnet_compliant(whitelist)
+    return flows.groupBy("protocol").agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.count_if(~ok).alias("non_compliant_flows"),
+        F.sum(F.when(~ok, F.col("bytes"))).alias("non_compliant_bytes"))
+
+
 def top_noncompliant_sources(flows: DataFrame, n: int = 10,
                              whitelist: Sequence[str] = SUBNET_WHITELIST) -> DataFrame:
     """The ``n`` source addresses with the most non-compliant flows, ties by

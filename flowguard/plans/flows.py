@@ -141,3 +141,11 @@ def stamp_metrics(spark: SparkSession, folder: str, now=None) -> DataFrame:
 def running_metric_changelog(spark: SparkSession, folder: str) -> DataFrame:
     from flowguard.operators.changelog import running_metric_changelog as changelog
     return changelog(records_by_file(spark, folder))
+
+
+def noncompliant_flows_by_protocol(spark: SparkSession, folder: str) -> DataFrame:
+    return M.noncompliant_flows_by_protocol(records(spark, folder))
+
+
+def cidr_whitelist_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return C.cidr_entry_coverage(records(spark, folder), tables.load(spark, folder, "whitelist"))
