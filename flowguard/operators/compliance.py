@@ -33,8 +33,15 @@ def subnet_compliant(whitelist: Sequence[str] = SUBNET_WHITELIST,
 
 
 def whitelisted_flows(df: DataFrame, whitelist: Sequence[str] = SUBNET_WHITELIST) -> DataFrame:
-    """Rows whose subnet is listed; NULL subnets are dropped."""
-    return df.filter(_listed(F.col("subnet"), whitelist))
+    """Rows whose subnet is listed; NULL subnets are dropped.
+
+    A plain ``IN`` filter (NULL drops the row just as false does) is pushed
+    into the Parquet scan, so row groups without a listed subnet are skipped.
+    """
+    names = [w for w in whitelist if w is not None]
+    if not names:
+        return df.filter(F.lit(False))
+    return df.filter(F.col("subnet").isin(names))
 
 
 def non_whitelisted_flows(df: DataFrame, whitelist: Sequence[str] = SUBNET_WHITELIST,
@@ -44,7 +51,11 @@ def non_whitelisted_flows(df: DataFrame, whitelist: Sequence[str] = SUBNET_WHITE
     unlisted = ~_listed(F.col("subnet"), whitelist)
     if keep_null:
         return df.filter(unlisted)
-    return df.filter(F.col("subnet").isNotNull() & unlisted)
+    names = [w for w in whitelist if w is not None]
+    if not names:
+        return df.filter(F.col("subnet").isNotNull())
+    # With NULLs dropped, NOT IN is exact and is pushed into the scan.
+    return df.filter(F.col("subnet").isNotNull() & ~F.col("subnet").isin(names))
 
 
 def with_filename(df: DataFrame, path_col: str = "object_path",

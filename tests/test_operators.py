@@ -9,7 +9,8 @@ import random
 from pyspark.sql import functions as F
 
 from flowguard.functions.addresses import ipv4_number
-from flowguard.operators.compliance import cidr_ranges, with_cidr_flags
+from flowguard.operators.compliance import (cidr_ranges, non_whitelisted_flows,
+                                            whitelisted_flows, with_cidr_flags)
 from flowguard.operators.ordering import running_totals, sequence_numbers
 
 # Made-up whitelist entries: nested, disjoint, host-bit and malformed ranges.
@@ -99,3 +100,16 @@ def test_sequence_numbers_without_keys(spark):
     df = spark.createDataFrame([(s,) for s in [5, 1, 99, 42, 7, 1000]], "seq long")
     got = sorted((r.seq, r.k) for r in sequence_numbers(df, [], "seq", bucket_width=4).collect())
     assert got == [(1, 0), (5, 1), (7, 2), (42, 3), (99, 4), (1000, 5)]
+
+
+def test_subnet_filters_with_odd_whitelists(spark):
+    subnets = ["subnet-a", "subnet-b", "SUBNET-A", "subnet-a ", "", None]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(subnets)], "seq int, subnet string")
+    for whitelist in (("subnet-a", "subnet-b"), (), ("subnet-a", None)):
+        listed = {w for w in whitelist if w is not None}
+        kept = {r.seq for r in whitelisted_flows(df, whitelist).collect()}
+        assert kept == {i for i, s in enumerate(subnets) if s in listed}, whitelist
+        out = {r.seq for r in non_whitelisted_flows(df, whitelist).collect()}
+        assert out == {i for i, s in enumerate(subnets) if s is not None and s not in listed}
+        out_null = {r.seq for r in non_whitelisted_flows(df, whitelist, keep_null=True).collect()}
+        assert out_null == {i for i, s in enumerate(subnets) if s not in listed}
