@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +91,11 @@ def write_tokens(documents: DataFrame, tokenizer: str, location: str, partitions
     Each document ends with :data:`END_OF_DOCUMENT`; a null text has only that.
     """
     schema = arrow_schema(documents.sparkSession, CHUNK)
+    documents.sparkSession.sparkContext.addFile(tokenizer)
+    name = os.path.basename(tokenizer)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer)
+        encode = word_encoder(SparkFiles.get(name))
         number, part, doc_ids, ids, size = 0, 0, [], [], 0
 
         def close() -> pa.RecordBatch:
