@@ -47,7 +47,7 @@ PLACEHOLDER = re.compile(r"example|changeme|placeholder|redacted|your[_-]|^[x*.]
                          re.IGNORECASE)
 SECRET_SCORE = 0.5  # a literal's score from which it is reported
 
-ATOM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[\w.+/=-]+)"""
+ATOM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\w[\w.+/=-]*)"""
 STATEMENT = re.compile(rf"""["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?:=>|:=|=|:)[ \t]*"""
                        rf"""({ATOM}(?:[ \t]*\+[ \t]*{ATOM})*)""", re.ASCII)
 ATOMS = re.compile(ATOM, re.ASCII)
