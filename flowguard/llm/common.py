@@ -4,6 +4,7 @@ in Arrow batches and storing intermediate tables where all executors see them.""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,28 @@ def with_text_bytes(documents: DataFrame, *columns: str) -> DataFrame:
 def map_batches(df: DataFrame, rows: Callable[[dict], dict], schema: str,
                 at_once: int = 1000) -> DataFrame:
     """Apply ``rows``, which turns a dict of column lists into another, to the
-    rows of ``df``, at most ``at_once`` of them at a time."""
+    rows of ``df``, at most ``at_once`` of them at a time.  Arrays of numbers
+    without nulls come as numpy arrays."""
     arrow = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, at_once):
-                part = batch.slice(at, at_once).to_pydict()
-                yield pa.RecordBatch.from_pydict(rows(part), schema=arrow)
+                part = batch.slice(at, at_once)
+                values = {name: column_values(part.column(name)) for name in part.schema.names}
+                yield pa.RecordBatch.from_pydict(rows(values), schema=arrow)
 
     return df.mapInArrow(run, schema)
 
 
+def column_values(column: pa.Array) -> list:
+    numbers = pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+    if not numbers or column.null_count or column.values.null_count:
+        return column.to_pylist()
+    values = column.values.to_numpy(zero_copy_only=False)
+    return [values[a:b] for a, b in pairwise(column.offsets.to_pylist())]
+
+
 def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 

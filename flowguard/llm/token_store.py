@@ -14,6 +14,7 @@ from __future__ import annotations
 import itertools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,37 +32,57 @@ END_OF_DOCUMENT = 1
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20  # ids from which a chunk is closed; a document is never cut
 KNOWN_WORDS = 400_000  # encoded words each worker remembers
+KNOWN_PARTS = 800_000  # encoded parts of words each worker remembers
+SIGNS = ".,:;!?#*$%&|"
 CHUNK = ("part int, chunk int, doc_ids array<long>, lengths array<long>, "
          "plane_ends array<long>, planes binary")
 
 
+def cut_signs(word: bytes) -> tuple[str, str]:
+    """A word without the signs at its end, and these signs.  The tokenizer splits
+    there anyway and ignores case, so many words have the same first part."""
+    text = word.decode("utf-8", "replace")
+    core = text.rstrip(SIGNS)
+    if not core or not core[-1].isalnum():
+        core = text
+    return core.lower() if core.isascii() else core, text[len(core):]
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str):
-    """Function from texts (bytes) to lists of ids (as arrays), by the tokenizer
-    file ``path``.
-
-    The tokenizer never joins characters across white space, so each word is
-    encoded once and remembered.
-    """
+    """Function from texts (bytes) to their ids (arrays), by the tokenizer file
+    ``path``, for lower-case vocabularies that never join characters across white
+    space: each part of a word is encoded once and remembered."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer, plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain.encode_special_tokens = True
+    # Lower-case ASCII letters need no normalizing or splitting.
+    plain.normalizer = normalizers.Sequence([])
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     known: dict[bytes, bytes] = {}
+    parts: dict[str, bytes] = {}
+
+    def learn(words: set[bytes]) -> None:
+        cuts = [cut_signs(word) for word in words]
+        new = {part for cut in cuts for part in cut if part not in parts}
+        letters = {part for part in new if part.isascii() and part.isalpha()}
+        for encoder, some in ((plain, list(letters)), (tokenizer, list(new - letters))):
+            found = encoder.encode_batch_fast(some, add_special_tokens=False)
+            parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(some, found))
+        known.update((word, parts[a] + parts[b]) for word, (a, b) in zip(words, cuts))
 
     def encode(texts: list[bytes]) -> Iterator[np.ndarray]:
         for text in texts:
             words = text.split()
-            new = list({word for word in words if word not in known})
-            if new:
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                    add_special_tokens=False)
-                known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            if new := set(words).difference(known):
+                learn(new)
             yield np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            if len(parts) > KNOWN_PARTS:
+                parts.clear()
 
     return encode
 
@@ -143,7 +164,7 @@ def read_tokens(spark: SparkSession, location: str) -> DataFrame:
         for start, doc_ids, lengths, ends, planes in zip(*(batch[c] for c in (
                 "start", "doc_ids", "lengths", "plane_ends", "planes"))):
             bounds = np.cumsum([0, *lengths])
-            out["doc_id"] += doc_ids
+            out["doc_id"] += list(doc_ids)
             out["start"] += (start + bounds[:-1]).tolist()
             out["ids"] += np.split(unpack(ends, planes).astype(np.int32), bounds[1:-1])
         return out
