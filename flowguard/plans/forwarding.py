@@ -173,7 +173,7 @@ def dead_letter_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def forward_events_live(spark: SparkSession, folder: str, pool: str = FAILOVER_POOL,
                         transport=H.UrllibTransport, token_env: str | None = "COLLECTOR_TOKEN",
-                        timeout: float = H.DEFAULT_TIMEOUT) -> DataFrame:
+                        scheme: str = "Bearer", timeout: float = H.DEFAULT_TIMEOUT) -> DataFrame:
     """Post every full batch to the collectors of ``pool`` and record what
     they answered.
 
@@ -181,7 +181,8 @@ def forward_events_live(spark: SparkSession, folder: str, pool: str = FAILOVER_P
     batch's own order; the simple pool gets JSON-array payloads.  The
     receipts are written once (posting happens in that one write), and the
     dead letters are taken from the stored receipts, so nothing is posted
-    twice by a later read.  Returns the stored receipts.
+    twice by a later read.  ``scheme`` is the authorization scheme that this
+    relay's collectors expect.  Returns the stored receipts.
     """
     summaries = full_batches(spark, folder)
     payload = (W.concat_payload(F.col("envelopes")) if pool == FAILOVER_POOL
@@ -189,7 +190,8 @@ def forward_events_live(spark: SparkSession, folder: str, pool: str = FAILOVER_P
     batches = summaries.select("relay", "batch_no", payload.alias("payload"))
     ranked = _ranked(spark, folder, batches.select("relay", "batch_no"), pool)
     receipts = H.deliver_with_failover(H.failover_requests(batches, ranked),
-                                       token_env=token_env, timeout=timeout, transport=transport)
+                                       token_env=token_env, scheme=scheme, timeout=timeout,
+                                       transport=transport)
     run = fresh_location(spark, f"live-{pool}")
     receipts_at = write_table(receipts, f"{run}/receipts")
     stored = read_table(spark, receipts_at)

@@ -22,13 +22,15 @@ import os
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# status, response body; raises OSError (timeouts included) when no answer came.
+# status, response body; raises OSError (timeouts included) or HTTPException when
+# no proper answer came.
 Transport = Callable[[str, bytes, dict, float], tuple[int, str]]
 
 NO_ANSWER_STATUS = 500
@@ -103,7 +105,7 @@ def deliver_with_failover(batches: DataFrame, shard_by: Sequence[str] = ("relay"
                     attempts += 1
                     try:
                         code, text = send(url, payload, headers, timeout)
-                    except OSError as error:
+                    except (OSError, HTTPException) as error:
                         endpoint, status, body = None, NO_ANSWER_STATUS, str(error)
                         continue
                     endpoint, status, body = url, int(code), text

@@ -4,6 +4,8 @@ opened."""
 
 from __future__ import annotations
 
+from http.client import BadStatusLine
+
 from flowguard.sinks.http import deliver_with_failover
 
 SCHEMA = "relay string, batch_no bigint, payload string, endpoints array<string>"
@@ -13,7 +15,7 @@ def _scripted_transport():
     # Made-up collector urls and answers for this test.
     script = {"http://down": "timeout", "http://busy": (503, "busy"),
               "http://ok": (200, '{"text":"Success"}'), "http://bad": (400, "no data"),
-              "http://gone": "refused"}
+              "http://gone": "refused", "http://garbled": "garbled"}
 
     def build():
         def send(url, payload, headers, timeout):
@@ -22,6 +24,8 @@ def _scripted_transport():
                 raise TimeoutError("timed out")
             if outcome == "refused":
                 raise ConnectionRefusedError("refused")
+            if outcome == "garbled":
+                raise BadStatusLine("?")
             assert headers["Content-Type"] == "application/json"
             assert headers["Idempotency-Key"].count(":") == 1
             return outcome
@@ -36,6 +40,7 @@ BATCHES = [
     ("r2", 1, None, ["http://down", "http://gone"]),
     ("r3", 0, "{}", []),
     (None, 7, "{}", ["http://ok"]),
+    ("r4", 0, "{}", ["http://garbled", "http://ok"]),
 ]
 
 
@@ -56,6 +61,7 @@ def test_failover_stops_at_any_answer(spark):
         ("r2", 1): (None, 2, 500, False),
         ("r3", 0): (None, 0, 500, False),
         (None, 7): ("http://ok", 1, 200, True),
+        ("r4", 0): ("http://ok", 2, 200, True),
     }
 
 
