@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.addresses import cidr_bounds, ipv4_number
 from flowguard.functions.names import base_name
-from flowguard.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # The subnets allowed by default.
 SUBNET_WHITELIST = ("subnet-a", "subnet-b")
@@ -82,18 +81,17 @@ def whitelist_values(whitelist: DataFrame, kind: str) -> DataFrame:
 def non_whitelisted_flows_by_table(df: DataFrame, subnets: DataFrame) -> DataFrame:
     """Rows whose non-null subnet equals no value of ``subnets`` (column
     ``value``).  The listed set is broadcast when its size allows."""
-    listed = broadcast_if_small(subnets.select(F.col("value").alias("_listed")).distinct())
+    listed = subnets.select(F.col("value").alias("_listed")).distinct()
     kept = df.filter(F.col("subnet").isNotNull())
     return kept.join(listed, kept["subnet"] == listed["_listed"], "left_anti")
 
 
 def with_listed_flags(df: DataFrame, addresses: DataFrame,
                       flags: Sequence[tuple[str, str]] = (("src_ip", "src_listed"),
-                                                          ("dst_ip", "dst_listed")),
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                                                          ("dst_ip", "dst_listed"))) -> DataFrame:
     """Add one boolean per (address column, flag name): the address equals a
     value of ``addresses`` (column ``value``) exactly.  NULL is unlisted."""
-    listed = broadcast_if_small(addresses.select("value").distinct(), limit)
+    listed = addresses.select("value").distinct()
     out = df
     for col, flag in flags:
         side = listed.select(F.col("value").alias(f"_{flag}_v"), F.lit(True).alias(f"_{flag}_hit"))
@@ -141,18 +139,16 @@ def range_blocks(ranges: DataFrame) -> DataFrame:
 
 def with_cidr_flags(df: DataFrame, ranges: DataFrame,
                     flags: Sequence[tuple[str, str]] = (("src_ip", "src_listed"),
-                                                        ("dst_ip", "dst_listed")),
-                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                                                        ("dst_ip", "dst_listed"))) -> DataFrame:
     """Add one boolean per (address column, flag name): the address is a
     valid IPv4 address inside one of the disjoint ``ranges`` (lo, hi).
 
     Each address is equi-joined with the ranges on its /16 block and then
     checked against the bounds, so a lookup is a hash probe rather than a
-    scan of all ranges.  The block table is broadcast when it has at most
-    ``limit`` rows; beyond that it is a shuffle join on the block, and
-    adaptive execution splits the partitions of busy blocks.
+    scan of all ranges.  Spark broadcasts the block table while it is small;
+    beyond that, adaptive execution splits the partitions of busy blocks.
     """
-    blocks = broadcast_if_small(range_blocks(ranges), limit)
+    blocks = range_blocks(ranges)
     out = df
     for col, flag in flags:
         num = f"_{flag}_n"
@@ -188,19 +184,16 @@ def cidr_entries(whitelist: DataFrame) -> DataFrame:
             .filter(F.col("lo").isNotNull()))
 
 
-def cidr_entry_coverage(df: DataFrame, whitelist: DataFrame,
-                        limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def cidr_entry_coverage(df: DataFrame, whitelist: DataFrame) -> DataFrame:
     """Per valid CIDR entry: flows (``seq``) with a source or destination
     inside it, and the distinct addresses seen inside it.  Entries nothing
     matched are kept with zeros, so stale entries show up.
 
-    Addresses are matched by /16 block like ``with_cidr_flags``; the block
-    table of the entries is broadcast behind a size check.
+    Addresses are matched by /16 block like ``with_cidr_flags``.
     """
     entries = cidr_entries(whitelist)
-    blocks = broadcast_if_small(range_blocks(entries.select("entry_id", "lo", "hi"))
-                                .select("block", F.col("lo").alias("_lo"),
-                                        F.col("hi").alias("_hi"), "entry_id"), limit)
+    blocks = (range_blocks(entries.select("entry_id", "lo", "hi"))
+              .select("block", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), "entry_id"))
     addresses = (df.select("seq", F.explode(F.array("src_ip", "dst_ip")).alias("addr"))
                  .select("seq", "addr", ipv4_number(F.col("addr")).alias("_n"))
                  .filter(F.col("_n").isNotNull()))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.operators.ordering import sequence_numbers
-from flowguard.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # Routing fields the collectors expect in each envelope.
 ENVELOPE_INDEX = "main"
@@ -116,18 +115,16 @@ def pool_endpoints(collectors: DataFrame, pool: str) -> DataFrame:
 
 
 def order_endpoints(batches: DataFrame, endpoints: DataFrame,
-                    shard_by: Sequence[str] = ("relay",), seed: str | None = None,
-                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    shard_by: Sequence[str] = ("relay",), seed: str | None = None) -> DataFrame:
     """Every batch with each endpoint of the pool, ranked from 1 by ascending
     lowercase hex MD5 of ``shard:batch_no:url`` (``seed:`` in front when
     given).  The order is random-looking, differs per batch and is
     reproducible.
 
-    The pool is a configuration table; it is broadcast behind a size check
-    and attached through an equi-join on a pool tag.
+    The pool is a configuration table; it is attached through an
+    equi-join on a pool tag.
     """
-    pool = broadcast_if_small(endpoints.select(F.lit(1).alias("_pool"), "endpoint_id", "url"),
-                              limit)
+    pool = endpoints.select(F.lit(1).alias("_pool"), "endpoint_id", "url")
     tagged = batches.withColumn("_pool", F.lit(1))
     pairs = tagged.join(pool, "_pool").drop("_pool")
     parts = ([F.lit(seed)] if seed is not None else []) + [F.col(c).cast("string")
@@ -138,30 +135,23 @@ def order_endpoints(batches: DataFrame, endpoints: DataFrame,
     return pairs.withColumn("rank", F.row_number().over(w))
 
 
-def _health_lookup(ranked: DataFrame, health: DataFrame, time_col: str,
-                   limit: int) -> DataFrame:
+def _health_lookup(ranked: DataFrame, health: DataFrame, time_col: str) -> DataFrame:
+    """The health window of each ranked endpoint at its batch time.  Windows are
+    spread over the days they cover, so this is an equi-join on endpoint and day
+    plus the range test."""
     h = health.select(F.col("endpoint_id").alias("_he"), F.col("valid_from").alias("_hf"),
                       F.col("valid_to").alias("_ht"), F.col("outcome").alias("_outcome"),
                       F.col("status").alias("_status"),
                       F.col("response_body").alias("_body"))
-    small = h.limit(limit + 1).count() <= limit
-    t = F.col(time_col)
-    if small:
-        h = F.broadcast(h)
-        cond = ((ranked["endpoint_id"] == h["_he"]) & (h["_hf"] <= t) & (t < h["_ht"]))
-        return ranked.join(h, cond, "left")
-    # A large health log is spread over the days each window covers, so the
-    # lookup is an equi-join on (endpoint, day) plus the range test.
     h = h.withColumn("_hd", F.explode(F.sequence(F.to_date("_hf"), F.to_date("_ht"))))
-    r = ranked.withColumn("_rd", F.to_date(t))
+    r = ranked.withColumn("_rd", F.to_date(F.col(time_col)))
     cond = ((r["endpoint_id"] == h["_he"]) & (r["_rd"] == h["_hd"])
-            & (h["_hf"] <= t) & (t < h["_ht"]))
+            & (h["_hf"] <= F.col(time_col)) & (F.col(time_col) < h["_ht"]))
     return r.join(h, cond, "left").drop("_rd", "_hd")
 
 
 def judge_attempts(ranked: DataFrame, health: DataFrame, shard_by: Sequence[str] = ("relay",),
-                   time_col: str = "batch_time",
-                   limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   time_col: str = "batch_time") -> DataFrame:
     """The attempts a failover relay makes for each batch, judged by what
     each endpoint answered at the batch time.
 
@@ -171,7 +161,7 @@ def judge_attempts(ranked: DataFrame, health: DataFrame, shard_by: Sequence[str]
     attempt: ``attempt`` (= rank), ``endpoint_id``, ``url``, ``outcome``,
     ``status``, ``response_body``.
     """
-    judged = _health_lookup(ranked, health, time_col, limit)
+    judged = _health_lookup(ranked, health, time_col)
     judged = judged.withColumn("outcome", F.coalesce(F.col("_outcome"), F.lit("refused")))
     per_batch = Window.partitionBy(*shard_by, "batch_no")
     stop = F.min(F.when(F.col("outcome") == "response", F.col("rank"))).over(per_batch)

@@ -1,19 +1,11 @@
-"""Session-level helpers shared by all jobs: time zone, scratch locations and
-size-checked broadcasts."""
+"""Session-level helpers shared by all jobs: time zone, scratch locations."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small side tables (whitelists, collector pools, health logs) are broadcast
-# only when their row count is at most this; larger ones fall back to a
-# shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -53,28 +45,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/flowguard/{name}-{uuid.uuid4().hex}"
-
-
-def local_path(location: str) -> str | None:
-    """The local file-system path of a location, or None for remote URIs."""
-    if location.startswith("file:"):
-        return location[len("file:"):]
-    if "://" in location:
-        return None
-    return location
-
-
-def exists(location: str) -> bool:
-    path = local_path(location)
-    return path is not None and os.path.exists(path)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
-
-    The count runs one small job over the side table.  Beyond the limit the
-    frame is returned unchanged and Spark plans a shuffle join.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

@@ -31,7 +31,6 @@ from pyspark.sql import types as T
 from flowguard.operators.changelog import running_changelog
 from flowguard.operators.compliance import SUBNET_WHITELIST, subnet_compliant
 from flowguard.operators.metrics import running_compliance_counts
-from flowguard.session import broadcast_if_small
 from flowguard.streaming import epochs as E
 
 COUNTS = T.StructType([
@@ -110,9 +109,9 @@ class MetricsSink:
 
 def _with_prior(df: DataFrame, prior: DataFrame) -> DataFrame:
     """Join the stored counts of each file (``_pc``, ``_pn``, zero when new)."""
-    side = broadcast_if_small(prior.select(
+    side = prior.select(
         F.col("filename").alias("_pf"), F.col("compliant_count").alias("_pc"),
-        F.col("non_compliant_count").alias("_pn")))
+        F.col("non_compliant_count").alias("_pn"))
     joined = df.join(side, df["filename"].eqNullSafe(side["_pf"]), "left").drop("_pf")
     return joined.withColumns({"_pc": F.coalesce("_pc", F.lit(0)),
                                "_pn": F.coalesce("_pn", F.lit(0))})

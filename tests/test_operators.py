@@ -69,11 +69,17 @@ def test_cidr_flags_broadcast_and_shuffle_forms_agree_with_ipaddress(spark):
     rows = [(i, a, ADDRESSES[(i * 7) % len(ADDRESSES)]) for i, a in enumerate(ADDRESSES)]
     flows = spark.createDataFrame(rows, "id int, src_ip string, dst_ip string")
     ranges = cidr_ranges(_whitelist(spark))
-    for limit in (1_000_000, 0):
-        got = {r.id: (r.src_listed, r.dst_listed)
-               for r in with_cidr_flags(flows, ranges, limit=limit).collect()}
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    for threshold in (usual, "-1"):
+        spark.conf.set(setting, threshold)
+        try:
+            got = {r.id: (r.src_listed, r.dst_listed)
+                   for r in with_cidr_flags(flows, ranges).collect()}
+        finally:
+            spark.conf.set(setting, usual)
         want = {i: (_expected_in_range(s), _expected_in_range(d)) for i, s, d in rows}
-        assert got == want, limit
+        assert got == want, threshold
 
 
 def test_running_totals_match_a_loop_across_buckets(spark):
