@@ -2,33 +2,34 @@
 
 A text is split into words with their leading space.  The bytes of each distinct
 word are merged pair by pair, the pair of lowest rank first, until no pair has a
-rank; what remains are its tokens.  Each worker remembers the words it has
-merged.  Decoding joins the byte strings of the ids.
+rank; what remains are its tokens.  Each worker remembers words it has merged.
+Decoding joins the byte strings of the ids.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
-import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowguard.llm.common import map_batches, read_table
 
-# Unicode white space.
+# How the vocabulary's texts are split before merging.
+PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+           r"|\s+(?!\S)|\s+")
+# Words with their leading space, and white space.  No match of the pattern above
+# crosses from one to the next, so each can be encoded alone.
 BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# No piece of the split below crosses these chunks, so they can be split alone.
 CHUNKS = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-PIECES = regex.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?\\p{{L}}+| ?\\p{{N}}+| ?[^{BLANK}\\p{{L}}\\p{{N}}]+"
-                       f"|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-KNOWN_CHUNKS = 400_000  # merged chunks each worker remembers
-NO_RANK = 1 << 60  # of a pair that is no token
+KNOWN_CHUNKS = 100_000  # encoded words each worker remembers
 
 
 @lru_cache(maxsize=2)
@@ -39,33 +40,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one word."""
-    if word in ranks:
-        return [ranks[word]]
-    parts = [word[i:i + 1] for i in range(len(word))]
-    pairs = [ranks.get(word[i:i + 2], NO_RANK) for i in range(len(word) - 1)]
-    while pairs and (lowest := min(pairs)) != NO_RANK:
-        at = pairs.index(lowest)
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        del pairs[at]
-        if at < len(pairs):
-            pairs[at] = ranks.get(parts[at] + parts[at + 1], NO_RANK)
-        if at:
-            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], NO_RANK)
-    return [ranks[part] for part in parts]
-
-
 @lru_cache(maxsize=2)
 def text_encoder(path: str):
     """Function from a text to its token ids."""
-    ranks, known = read_ranks(path), {}
+    merges = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    known: dict[str, bytes] = {}
 
     def encode(text: str | None) -> np.ndarray:
         chunks = CHUNKS.findall(text or "")
         for chunk in set(chunks).difference(known):
-            ids = [i for piece in PIECES.findall(chunk) for i in merge(piece.encode(), ranks)]
-            known[chunk] = np.array(ids, np.int32).tobytes()
+            known[chunk] = array("i", merges.encode_ordinary(chunk)).tobytes()
         ids = np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
         if len(known) > KNOWN_CHUNKS:
             known.clear()
@@ -97,7 +81,7 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def rows(batch: dict) -> dict:
         table = token_bytes(SparkFiles.get(name))
-        return {**batch, "decoded": [b"".join(map(table.__getitem__, ids)) for ids in batch["ids"]]}
+        return {**batch, "decoded": [b"".join(map(table.__getitem__, ids.tolist())) for ids in batch["ids"]]}
 
     return map_batches(encoded.select("doc_id", "ids"), rows, "doc_id long, ids array<int>, decoded binary")
 
@@ -114,15 +98,9 @@ def default_ranks() -> str:
 
 def digests(coded: DataFrame) -> DataFrame:
     """Token count and checksums of the ids and of the decoded bytes."""
-
-    def rows(batch: dict) -> dict:
-        return {"doc_id": batch["doc_id"], "n_tokens": list(map(len, batch["ids"])),
-                "ids_sha256": [hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
-                               for ids in batch["ids"]],
-                "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in batch["decoded"]]}
-
-    return map_batches(coded, rows,
-                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def byte_bpe_report(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
