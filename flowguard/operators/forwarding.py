@@ -10,6 +10,7 @@ endpoints (five rows).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,17 +34,11 @@ def wrap_events(df: DataFrame, index: str = ENVELOPE_INDEX,
 
 
 def envelope_json(index: str = ENVELOPE_INDEX, sourcetype: str = ENVELOPE_SOURCETYPE,
-                  event_col: str = "event") -> Column:
-    """The envelope of ``event_col`` as JSON text; a NULL event is written as
-    ``"event":null`` rather than left out."""
-    body = F.struct(F.col(event_col).alias("event"), F.lit(index).alias("index"),
-                    F.lit(sourcetype).alias("sourcetype"))
-    return F.to_json(body, {"ignoreNullFields": "false"})
-
-
-def event_json(event_col: str = "event") -> Column:
-    """The bare event as JSON text, ``null`` for a NULL event."""
-    return F.coalesce(F.to_json(F.col(event_col)), F.lit("null"))
+                  event_json: str = "event_json") -> Column:
+    """The envelope of an event, given as JSON text, as JSON text itself.  The
+    event is copied as it is, so its numbers keep every digit."""
+    routing = json.dumps({"index": index, "sourcetype": sourcetype})[1:]
+    return F.concat(F.lit('{"event":'), F.col(event_json), F.lit(f", {routing}"))
 
 
 def assign_batches(df: DataFrame, shard_by: Sequence[str] = ("relay",),
@@ -109,6 +104,12 @@ def array_payload(json_array: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(json_array, ","), F.lit("]"))
 
 
+def batch_key(shard_by: Sequence[str] = ("relay",)) -> Column:
+    """``shard:batch_no``, by which a collector recognises a batch sent twice."""
+    return F.concat_ws(":", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in shard_by],
+                       F.col("batch_no").cast("string"))
+
+
 def pool_endpoints(collectors: DataFrame, pool: str) -> DataFrame:
     """``(endpoint_id, url)`` of one collector pool."""
     return collectors.filter(F.col("pool") == pool).select("endpoint_id", "url")
@@ -192,6 +193,14 @@ def receipts_from_attempts(attempts: DataFrame,
         F.coalesce(status == 200, F.lit(False)).alias("delivered"))
 
 
+def dead_letters(batches: DataFrame, receipts: DataFrame,
+                 shard_by: Sequence[str] = ("relay",)) -> DataFrame:
+    """Undelivered batches with their ``status`` and ``payload``."""
+    keys = [*shard_by, "batch_no"]
+    return (receipts.where("not delivered").select(*keys, "status")
+            .join(batches.select(*keys, "payload"), keys))
+
+
 def collector_load(ranked: DataFrame, receipts: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Per pool url: batches ranking it first, batches it answered and
     batches it accepted (status 200)."""

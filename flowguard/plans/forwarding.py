@@ -9,7 +9,7 @@ posts to live endpoints from the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard import tables
@@ -63,22 +63,28 @@ def withheld_events(spark: SparkSession, folder: str) -> DataFrame:
     return W.withheld_events(events(spark, folder)).select("request_id", "relay", "position")
 
 
-def full_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per full batch: first request, batch time, envelope JSON and
-    bare event JSON in slot order."""
-    batched = W.assign_batches(events(spark, folder))
-    return W.batch_summaries(batched, {"envelopes": W.envelope_json(),
-                                       "bodies": W.event_json()})
+def full_batches(spark: SparkSession, folder: str, **items: Column) -> DataFrame:
+    """One row per full batch: first request, batch time and, per entry of
+    ``items``, the array of that expression in slot order."""
+    return W.batch_summaries(W.assign_batches(events(spark, folder)), items)
+
+
+def batch_payloads(spark: SparkSession, folder: str, pool: str) -> DataFrame:
+    """Full batches with the ``payload`` that the collectors of ``pool`` take:
+    envelopes without separators for failover, else a JSON array of events."""
+    if pool == FAILOVER_POOL:
+        batches, payload = full_batches(spark, folder, texts=W.envelope_json()), W.concat_payload
+    else:
+        batches, payload = full_batches(spark, folder, texts=F.col("event_json")), W.array_payload
+    return batches.withColumn("payload", payload(F.col("texts"))).drop("texts")
 
 
 def concat_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return full_batches(spark, folder).select(
-        "relay", "batch_no", W.concat_payload(F.col("envelopes")).alias("payload"))
+    return batch_payloads(spark, folder, FAILOVER_POOL).select("relay", "batch_no", "payload")
 
 
 def array_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return full_batches(spark, folder).select(
-        "relay", "batch_no", W.array_payload(F.col("bodies")).alias("payload"))
+    return batch_payloads(spark, folder, SIMPLE_POOL).select("relay", "batch_no", "payload")
 
 
 def _pool(spark: SparkSession, folder: str, pool: str) -> DataFrame:
@@ -132,20 +138,18 @@ RECEIPT_COLUMNS = ["relay", "batch_no", "first_request_id", "endpoint", "attempt
                    "status", "response_body", "delivered"]
 
 
-def _deliver(spark: SparkSession, folder: str, pool: str, payload_of) -> tuple[str, str]:
-    """Judge every full batch against ``pool``, write the receipts table
-    once, then the dead-letter table from the stored receipts.  Returns the
-    two locations."""
-    batches = full_batches(spark, folder).withColumn("payload", payload_of)
+def _deliver(spark: SparkSession, folder: str, pool: str) -> tuple[str, str]:
+    """Write every full batch of ``pool`` with its payload, judge it, then write
+    the receipts and, from them, the dead letters.  Returns the locations of
+    these two tables."""
+    run = fresh_location(spark, f"relay-{pool}")
+    batches = read_table(spark, write_table(batch_payloads(spark, folder, pool), f"{run}/batches"))
     receipts = W.receipts_from_attempts(_attempts(spark, folder, batches, pool))
     receipts = receipts.join(batches.select("relay", "batch_no", "first_request_id"),
                              ["relay", "batch_no"])
-    run = fresh_location(spark, f"relay-{pool}")
     receipts_at = write_table(receipts.select(*RECEIPT_COLUMNS), f"{run}/receipts")
-    stored = read_table(spark, receipts_at)
-    dead = (stored.filter(~F.col("delivered")).select("relay", "batch_no", "status")
-            .join(batches.select("relay", "batch_no", "payload"), ["relay", "batch_no"]))
-    dead_at = write_table(dead, f"{run}/dead_letters")
+    dead_at = write_table(W.dead_letters(batches, read_table(spark, receipts_at)),
+                          f"{run}/dead_letters")
     return receipts_at, dead_at
 
 
@@ -153,22 +157,21 @@ def forward_events_failover_job(spark: SparkSession, folder: str) -> DataFrame:
     """Failover relay: envelopes, batches of three, payload without
     separators, endpoints in per-batch order; receipts and dead letters are
     written as tables and the receipts are returned."""
-    receipts_at, _ = _deliver(spark, folder, FAILOVER_POOL,
-                              W.concat_payload(F.col("envelopes")))
+    receipts_at, _ = _deliver(spark, folder, FAILOVER_POOL)
     return read_table(spark, receipts_at)
 
 
 def forward_events_simple_job(spark: SparkSession, folder: str) -> DataFrame:
     """Simple relay: bare events as a JSON array, one collector, one attempt."""
-    receipts_at, _ = _deliver(spark, folder, SIMPLE_POOL, W.array_payload(F.col("bodies")))
+    receipts_at, _ = _deliver(spark, folder, SIMPLE_POOL)
     return read_table(spark, receipts_at)
 
 
 def dead_letter_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Undelivered batches of the failover relay, read from its dead-letter
     table."""
-    _, dead_at = _deliver(spark, folder, FAILOVER_POOL, W.concat_payload(F.col("envelopes")))
-    return read_table(spark, dead_at).select("relay", "batch_no", "status", "payload")
+    _, dead_at = _deliver(spark, folder, FAILOVER_POOL)
+    return read_table(spark, dead_at)
 
 
 def forward_events_live(spark: SparkSession, folder: str, pool: str = FAILOVER_POOL,
@@ -184,18 +187,12 @@ def forward_events_live(spark: SparkSession, folder: str, pool: str = FAILOVER_P
     twice by a later read.  ``scheme`` is the authorization scheme that this
     relay's collectors expect.  Returns the stored receipts.
     """
-    summaries = full_batches(spark, folder)
-    payload = (W.concat_payload(F.col("envelopes")) if pool == FAILOVER_POOL
-               else W.array_payload(F.col("bodies")))
-    batches = summaries.select("relay", "batch_no", payload.alias("payload"))
-    ranked = _ranked(spark, folder, batches.select("relay", "batch_no"), pool)
-    receipts = H.deliver_with_failover(H.failover_requests(batches, ranked),
-                                       token_env=token_env, scheme=scheme, timeout=timeout,
-                                       transport=transport)
     run = fresh_location(spark, f"live-{pool}")
-    receipts_at = write_table(receipts, f"{run}/receipts")
-    stored = read_table(spark, receipts_at)
-    dead = (stored.filter(~F.col("delivered")).select("relay", "batch_no", "status")
-            .join(batches, ["relay", "batch_no"]))
-    write_table(dead, f"{run}/dead_letters")
+    batches = read_table(spark, write_table(batch_payloads(spark, folder, pool), f"{run}/batches"))
+    ranked = _ranked(spark, folder, batches.select("relay", "batch_no"), pool)
+    requests = H.failover_requests(batches.select("relay", "batch_no", "payload"), ranked)
+    receipts = H.deliver_with_failover(requests, token_env=token_env, scheme=scheme,
+                                       timeout=timeout, transport=transport)
+    stored = read_table(spark, write_table(receipts, f"{run}/receipts"))
+    write_table(W.dead_letters(batches, stored), f"{run}/dead_letters")
     return stored

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowguard.operators.forwarding import batch_key
+
 # status, response body; raises OSError (timeouts included) or HTTPException when
 # no proper answer came.
 Transport = Callable[[str, bytes, dict, float], tuple[int, str]]
@@ -94,8 +96,7 @@ def deliver_with_failover(batches: DataFrame, shard_by: Sequence[str] = ("relay"
             out = []
             for row in frame.itertuples(index=False):
                 rec = row._asdict()
-                batch_id = ":".join(str(rec[k]) for k in keys) + f":{rec['batch_no']}"
-                headers = {"Content-Type": "application/json", "Idempotency-Key": batch_id}
+                headers = {"Content-Type": "application/json", "Idempotency-Key": rec["batch_key"]}
                 if token:
                     headers["Authorization"] = f"{scheme} {token}"
                 payload = (rec["payload"] or "").encode("utf-8")
@@ -117,7 +118,7 @@ def deliver_with_failover(batches: DataFrame, shard_by: Sequence[str] = ("relay"
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     rows = batches.select(*keys, F.col("batch_no").cast("bigint").alias("batch_no"),
-                          "payload", "endpoints")
+                          "payload", "endpoints", batch_key(keys).alias("batch_key"))
     return rows.mapInPandas(post_partition, schema)
 
 

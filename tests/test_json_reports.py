@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowguard.plans import flows, forwarding, history
+from flowguard.sources.events import decode_events
 
 FOLDERS = ["sf001", "odd"]
 ENVELOPE = {"index": "main", "sourcetype": "generic_single_line"}
@@ -150,3 +151,20 @@ def test_approx_unlisted_sources_per_file(spark, request, folder_fixture):
             assert abs(estimate - exact) <= 2, (name, estimate, exact)
         else:
             assert abs(estimate - exact) <= 0.05 * exact, (name, estimate, exact)
+
+
+# Made-up request bodies: loose or broken JSON, trailing text and wide numbers.
+BODIES = {
+    "{'a':1}": "null", '{"a":"x\ty"}': "null", '{"a":1': "null", "[1]": "null", "null": "null",
+    "": "null", None: "null", ' {"a":1} tail}': '{"a":1}', '{"a":1}{"b":2}': '{"a":1}',
+    '{"a":1,"a":2}': '{"a":2}',
+    '\n{"n":123456789012345678901234567890123456789012} }': '{"n":123456789012345678901234567890123456789012}',
+    '{"s":"}","o":{"n":-1e400}}}': '{"s":"}","o":{"n":-1e400}}',
+    '{"s":"\\u007d","n":123456789012345678901234567890123456789012}}':
+        '{"s":"}","n":123456789012345678901234567890123456789012}',
+}
+
+
+def test_event_text_is_strict_and_keeps_every_digit(spark):
+    df = spark.createDataFrame([(b,) for b in BODIES], "body string")
+    assert {r.body: r.event_json for r in decode_events(df).collect()} == BODIES
