@@ -172,23 +172,25 @@ def latest_metrics_per_file(metrics: DataFrame) -> DataFrame:
                          "_r.non_compliant_count", "_r.timestamp")
 
 
-def merge_metrics(stored: DataFrame, counts: DataFrame, epoch_id: Column | int) -> DataFrame:
-    """Merge fresh per-file ``counts`` into the latest stored metrics.
-
-    A file with fresh counts takes them with ``epoch_id``; a file only
-    stored keeps its stored epoch and counts.
+def merge_metrics(stored: DataFrame, counts: DataFrame, epoch_id: Column | int,
+                  now: datetime | None = None) -> DataFrame:
+    """Merge fresh per-file ``counts`` into the latest stored metrics; the result
+    has the columns of ``stored``, so it can be merged into again.
+
+    A file with fresh counts takes them with ``epoch_id`` and the processing
+    time (see ``stamp_metrics``).  A file only stored keeps its row, and so does
+    one that already has these counts under this epoch.
     """
-    latest = latest_metrics_per_file(stored).select(
-        "filename", F.col("epoch_id").alias("_se"), F.col("compliant_count").alias("_sc"),
-        F.col("non_compliant_count").alias("_sn"))
-    epoch = epoch_id if isinstance(epoch_id, Column) else F.lit(epoch_id).cast("bigint")
-    fresh = counts.select("filename", F.lit(True).alias("_fresh"), epoch.alias("_fe"),
-                          "compliant_count", "non_compliant_count")
-    merged = fresh.join(latest, "filename", "full_outer")
-    is_fresh = F.col("_fresh").isNotNull()
-    return merged.select(
-        "filename",
-        F.when(is_fresh, F.col("_fe")).otherwise(F.col("_se")).alias("epoch_id"),
-        F.when(is_fresh, F.col("compliant_count")).otherwise(F.col("_sc")).alias("compliant_count"),
-        F.when(is_fresh, F.col("non_compliant_count")).otherwise(F.col("_sn"))
-        .alias("non_compliant_count"))
+    columns = ["epoch_id", "compliant_count", "non_compliant_count", "timestamp"]
+    epoch = epoch_id if isinstance(epoch_id, Column) else F.lit(epoch_id)
+    time = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    fresh = counts.select("filename", F.struct(
+        epoch.cast("bigint").alias("epoch_id"), "compliant_count", "non_compliant_count",
+        time.alias("timestamp")).alias("_new"))
+    latest = latest_metrics_per_file(stored).select("filename", F.struct(*columns).alias("_old"))
+    known = F.lit(True)
+    for name in columns[:3]:
+        known = known & F.col(f"_new.{name}").eqNullSafe(F.col(f"_old.{name}"))
+    row = F.when(F.col("_new").isNull() | known, F.col("_old")).otherwise(F.col("_new"))
+    merged = fresh.join(latest, "filename", "full_outer").select("filename", row.alias("_row"))
+    return merged.select("filename", "_row.*")

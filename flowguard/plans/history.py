@@ -36,23 +36,25 @@ def metric_count_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return CL.metric_count_regressions(history(spark, folder))
 
 
-def upsert_metrics(stored: DataFrame, counts: DataFrame, location: str) -> str:
-    """Merge fresh per-file ``counts`` into the ``stored`` metrics as epoch
-    max(stored epoch) + 1 and write the merged table at ``location``,
-    replacing what is there.
-
-    The merged table depends only on its two inputs, so running the merge
-    again over the same inputs leaves the same table.  The new epoch is a
-    one-row aggregate joined in, so no value passes through the driver.
+def upsert_metrics(stored: DataFrame, counts: DataFrame, location: str,
+                   epoch_id: int | None = None) -> str:
+    """Merge fresh per-file ``counts`` into the ``stored`` metrics and write the
+    merged table at ``location``, replacing what is there.
+
+    ``epoch_id`` names the run: merging the same counts again under the same
+    epoch, also into the merged table itself, changes nothing.  By default it is
+    one past the largest stored epoch, a one-row aggregate joined in.
     """
-    new_epoch = stored.agg((F.max("epoch_id") + 1).alias("_new_epoch"))
-    merged = M.merge_metrics(stored, counts.crossJoin(new_epoch), F.col("_new_epoch"))
-    write_table(merged, location, mode="overwrite")
-    return location
+    if epoch_id is None:
+        following = F.coalesce(F.max("epoch_id") + 1, F.lit(0))
+        counts = counts.crossJoin(stored.agg(following.alias("_epoch")))
+    epoch = F.col("_epoch") if epoch_id is None else epoch_id
+    return write_table(M.merge_metrics(stored, counts, epoch), location, mode="overwrite")
 
 
 def metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored metrics after merging in the counts of all flow records."""
     counts = M.compliance_counts(records_by_file(spark, folder))
     location = upsert_metrics(history(spark, folder), counts,
                               fresh_location(spark, "metrics-current"))
-    return read_table(spark, location)
+    return read_table(spark, location).drop("timestamp")
