@@ -4,7 +4,9 @@ Events of each shard (one relay process) are numbered in arrival order and
 cut into batches of ``size``.  A batch is emitted as soon as it is full;
 the shorter tail waits, across micro-batches and restarts, for the events
 that complete it.  There is no timer: the tail is only released early when
-``flush_after`` is set and its oldest event is older than that bound.
+``flush_after`` is set and its oldest event is older than that bound.  Every
+micro-batch then looks at all shards with pending events, also those that got
+none.
 
 The sink keeps, per shard, a cursor row ``(next_batch_no, pending)`` in an
 epoch table beside the checkpoint.  ``pending`` holds at most ``size - 1``
@@ -15,7 +17,7 @@ is never funnelled through one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,27 +44,34 @@ class StreamBatches:
     ``row`` is the schema of the incoming rows (shard columns, the order
     column and any payload).  Emitted rows keep those columns and gain
     ``batch_no`` (from 0 per shard, across the whole stream) and ``slot``.
+    ``flush_after`` needs ``time_col``, the arrival time.  ``on_full``, such as
+    ``flowguard.streaming.relay.BatchDelivery``, gets the stored full batches of
+    each micro-batch before it is marked as done.
     """
 
     def __init__(self, row: T.StructType, output: str, cursor: str,
                  shard_by: Sequence[str] = ("relay",), order_col: str = "request_id",
                  size: int = BATCH_SIZE, flush_after: str | None = None,
-                 time_col: str | None = None):
+                 time_col: str | None = None,
+                 on_full: Callable[[DataFrame, int], None] | None = None):
         self.row, self.output, self.cursor = row, output, cursor
         self.shard_by, self.order_col, self.size = list(shard_by), order_col, size
         self.flush_after, self.time_col = flush_after, time_col
+        self.on_full = on_full
         self.cursor_schema = _cursor_schema(row, self.shard_by)
         self.emitted_schema = _emitted_schema(row)
 
     def prepare(self, spark: SparkSession) -> None:
         E.ensure_table(spark, self.output, self.emitted_schema)
         E.ensure_table(spark, self.cursor, self.cursor_schema)
+        if self.on_full:
+            self.on_full.prepare(spark)
 
     def _tail_released(self) -> Column:
-        if not self.flush_after or not self.time_col:
-            return F.lit(False)
-        oldest = F.min(self.time_col).over(Window.partitionBy(*self.shard_by))
-        return oldest < F.current_timestamp() - F.expr(f"INTERVAL {self.flush_after}")
+        """Whether the oldest event of a row's batch is older than the bound."""
+        oldest = F.min(self.time_col).over(Window.partitionBy(*self.shard_by, "batch_no"))
+        return F.coalesce(oldest < F.current_timestamp() - F.expr(f"INTERVAL {self.flush_after}"),
+                          F.lit(False))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -73,14 +82,15 @@ class StreamBatches:
             return
         cols = [f.name for f in self.row.fields]
         arrived = batch.select(*cols)
-        shards = arrived.select(*self.shard_by).distinct()
         state = E.latest_before(spark, self.cursor, self.cursor_schema, self.shard_by,
                                 state_cols, epoch_id)
-        state = state.join(shards, self.shard_by, "left_semi")
+        if not self.flush_after:
+            shards = arrived.select(*self.shard_by).distinct()
+            state = state.join(shards, self.shard_by, "left_semi")
         carried = state.select(F.explode("pending").alias("_p")).select("_p.*")
         rows = arrived.unionByName(carried)
         batched = assign_batches(rows, self.shard_by, self.order_col, self.size, flush=True)
-        if self.flush_after and self.time_col:
+        if self.flush_after:
             batched = batched.withColumn("_full", F.col("_full") | self._tail_released())
         offsets = state.select(*self.shard_by, "next_batch_no")
         numbered = (batched.join(offsets, self.shard_by, "left")
@@ -90,6 +100,9 @@ class StreamBatches:
         try:
             full = numbered.filter("_full").select(*cols, "batch_no", "slot")
             E.write_epoch(full, self.output, epoch_id)
+            if self.on_full:
+                written = E.read_epochs(spark, self.output, self.emitted_schema)
+                self.on_full(written.where(F.col(E.EPOCH) == epoch_id), epoch_id)
             row = F.struct(*cols)
             cursor = numbered.groupBy(*self.shard_by).agg(
                 F.coalesce(F.max(F.when(F.col("_full"), F.col("batch_no") + 1)),
