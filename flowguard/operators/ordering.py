@@ -7,7 +7,9 @@ into fixed-width ranges ("buckets"):
 
 1. a partial aggregate gives each (key, bucket) its sums; it is small and
    combines map-side, so hot keys cost nothing extra;
-2. a window over that small table turns them into per-bucket offsets;
+2. the same is done once more over the buckets, since order values that lie far
+   apart give a key many of them, and a window over that small table turns the
+   sums into offsets;
 3. each row adds its bucket's offset to a running sum taken inside its
    (key, bucket) window, which holds at most ``bucket_width`` rows of a key.
 """
@@ -21,17 +23,9 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 17
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def running_totals(df: DataFrame, keys: list[str], order_col: str,
                    values: dict[str, Column], bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                   with_totals: bool = False) -> DataFrame:
+                   with_totals: bool = False, levels: int = 2) -> DataFrame:
     """Add inclusive running sums of ``values`` per ``keys`` in ``order_col`` order.
 
     ``values`` maps output names to numeric expressions over ``df``.  The
@@ -40,19 +34,29 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str,
     ``<name>_total``.  ``keys`` may be empty for one global sequence.
     """
     names = list(values)
+    bucket = F.expr(f"`{order_col}` div {int(bucket_width)}")
+    # A struct equals another one with the same NULL fields, so NULL keys need no
+    # join of their own, and the join and the window share one shuffle.
     staged = df.select("*", *[values[n].cast("bigint").alias(f"_v_{n}") for n in names],
-                       F.expr(f"`{order_col}` div {int(bucket_width)}").alias("_bucket"))
-    group = keys + ["_bucket"]
-    partial = staged.groupBy(*group).agg(*[F.sum(f"_v_{n}").alias(f"_p_{n}") for n in names])
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    before = by_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [F.coalesce(F.sum(f"_p_{n}").over(before), F.lit(0)).alias(f"_o_{n}")
-                   for n in names]
+                       F.struct(*keys, bucket.alias("_bucket")).alias("_group"))
+    partial = (staged.groupBy("_group")
+               .agg(*[F.coalesce(F.sum(f"_v_{n}"), F.lit(0)).alias(f"_p_{n}") for n in names])
+               .select("_group.*", *[f"_p_{n}" for n in names]))
+    if levels > 1:
+        sums = running_totals(partial, keys, "_bucket", {f"_r_{n}": F.col(f"_p_{n}") for n in names},
+                              bucket_width, with_totals, levels - 1)
+    else:
+        by_key = Window.partitionBy(*keys)
+        so_far = by_key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = partial.select("*", *[F.sum(f"_p_{n}").over(so_far).alias(f"_r_{n}") for n in names])
+        if with_totals:
+            sums = sums.select("*", *[F.sum(f"_p_{n}").over(by_key).alias(f"_r_{n}_total")
+                                      for n in names])
+    offsets = [(F.col(f"_r_{n}") - F.col(f"_p_{n}")).alias(f"_o_{n}") for n in names]
     if with_totals:
-        offset_cols += [F.sum(f"_p_{n}").over(by_key).alias(f"_t_{n}") for n in names]
-    offsets = partial.select(*[F.col(k).alias(f"_k_{k}") for k in group], *offset_cols)
-    joined = staged.join(offsets, _null_safe_on(staged, offsets, [(k, f"_k_{k}") for k in group]))
-    within = (Window.partitionBy(*group).orderBy(order_col)
+        offsets += [F.col(f"_r_{n}_total").alias(f"_t_{n}") for n in names]
+    joined = staged.join(sums.select(F.struct(*keys, "_bucket").alias("_group"), *offsets), "_group")
+    within = (Window.partitionBy("_group").orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = [F.col(c) for c in df.columns]
     out += [(F.col(f"_o_{n}") + F.sum(f"_v_{n}").over(within)).alias(n) for n in names]

@@ -4,7 +4,8 @@ Events of each shard (one relay process) are numbered in arrival order and
 cut into batches of ``size``.  A batch is emitted as soon as it is full;
 the shorter tail waits, across micro-batches and restarts, for the events
 that complete it.  There is no timer: the tail is only released early when
-``flush_after`` is set and its oldest event is older than that bound.  Every
+``flush_after`` is set and its oldest event is older than the newest arrival by
+more than that bound.  Every
 micro-batch then looks at all shards with pending events, also those that got
 none.
 
@@ -67,11 +68,12 @@ class StreamBatches:
         if self.on_full:
             self.on_full.prepare(spark)
 
-    def _tail_released(self) -> Column:
-        """Whether the oldest event of a row's batch is older than the bound."""
+    def _tail_released(self, rows: DataFrame) -> Column:
+        """Whether the oldest event of a row's batch is older than the bound, seen
+        from the newest arrival, so that a replay decides alike."""
+        newest = F.lit(rows.agg(F.max(self.time_col)).first()[0])
         oldest = F.min(self.time_col).over(Window.partitionBy(*self.shard_by, "batch_no"))
-        return F.coalesce(oldest < F.current_timestamp() - F.expr(f"INTERVAL {self.flush_after}"),
-                          F.lit(False))
+        return F.coalesce(oldest < newest - F.expr(f"INTERVAL {self.flush_after}"), F.lit(False))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -91,7 +93,7 @@ class StreamBatches:
         rows = arrived.unionByName(carried)
         batched = assign_batches(rows, self.shard_by, self.order_col, self.size, flush=True)
         if self.flush_after:
-            batched = batched.withColumn("_full", F.col("_full") | self._tail_released())
+            batched = batched.withColumn("_full", F.col("_full") | self._tail_released(rows))
         offsets = state.select(*self.shard_by, "next_batch_no")
         numbered = (batched.join(offsets, self.shard_by, "left")
                     .withColumn("batch_no", F.col("batch_no")

@@ -77,7 +77,7 @@ def latest_counts(spark: SparkSession, location: str, schema: T.StructType = MET
     ``before`` only (then starting from the newest snapshot below it)."""
     if before is not None:
         return E.latest_before(spark, location, schema, ["filename"], COUNT_COLUMNS, before)
-    return E.latest_per_key(E.read_epochs(spark, location, schema), ["filename"], COUNT_COLUMNS)
+    return E.latest(spark, location, schema, ["filename"], COUNT_COLUMNS)
 
 
 def _snapshot(spark: SparkSession, location: str, schema: T.StructType, epoch_id: int) -> None:
@@ -101,10 +101,12 @@ class MetricsSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if E.committed(spark, self.location, METRICS, epoch_id):
+            _snapshot(spark, self.location, METRICS, epoch_id)
             return
         stamped = batch.select("filename", "compliant_count", "non_compliant_count",
                                F.current_timestamp().alias("timestamp"))
         E.write_epoch(stamped, self.location, epoch_id)
+        _snapshot(spark, self.location, METRICS, epoch_id)
 
 
 def _with_prior(df: DataFrame, prior: DataFrame) -> DataFrame:

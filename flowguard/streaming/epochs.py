@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 EPOCH = "epoch_id"
 SNAPSHOTS = "_snapshots"
 SNAPSHOT_EVERY = 32
+MAX_EPOCH = (1 << 63) - 1
 
 
 def with_epoch(schema: T.StructType) -> T.StructType:
@@ -119,6 +120,15 @@ def latest_before(spark: SparkSession, location: str, schema: T.StructType, keys
                          _snapshot_epoch(epoch_id, every or SNAPSHOT_EVERY))
 
 
+def latest(spark: SparkSession, location: str, schema: T.StructType, keys: list[str],
+           values: list[str]) -> DataFrame:
+    """The latest value columns per key over all epochs, read from the newest
+    snapshot and the epochs after it."""
+    taken = read_epochs(spark, snapshot_location(location), schema).agg(F.max(EPOCH)).first()[0]
+    return _latest_since(spark, location, schema, keys, values, MAX_EPOCH,
+                         -1 if taken is None else taken)
+
+
 def snapshot_if_due(spark: SparkSession, location: str, schema: T.StructType, keys: list[str],
                     values: list[str], epoch_id: int, every: int | None = None) -> None:
     """After epoch ``epoch_id`` is written, store the latest value per key

@@ -108,6 +108,16 @@ def test_sequence_numbers_without_keys(spark):
     assert got == [(1, 0), (5, 1), (7, 2), (42, 3), (99, 4), (1000, 5)]
 
 
+def test_sequence_numbers_of_far_apart_values(spark):
+    values = [i * (1 << 22) for i in range(-50, 50)]
+    df = spark.createDataFrame([(s % 3, s) for s in values], "key long, seq long")
+    out = sequence_numbers(df, ["key"], "seq", with_totals=True).collect()
+    for key in range(3):
+        mine = sorted(s for s in values if s % 3 == key)
+        assert sorted((r.seq, r.k, r.k_total) for r in out if r.key == key) == [
+            (s, i, len(mine)) for i, s in enumerate(mine)]
+
+
 def test_subnet_filters_with_odd_whitelists(spark):
     subnets = ["subnet-a", "subnet-b", "SUBNET-A", "subnet-a ", "", None]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(subnets)], "seq int, subnet string")
