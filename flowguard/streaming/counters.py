@@ -81,7 +81,8 @@ def latest_counts(spark: SparkSession, location: str, schema: T.StructType = MET
 
 
 def _snapshot(spark: SparkSession, location: str, schema: T.StructType, epoch_id: int) -> None:
-    E.snapshot_if_due(spark, location, schema, ["filename"], COUNT_COLUMNS, epoch_id)
+    values = [name for name in schema.names if name != "filename"]
+    E.snapshot_if_due(spark, location, schema, ["filename"], values, epoch_id)
 
 
 class MetricsSink:
@@ -177,11 +178,14 @@ class AccumulatedCounts:
     The batch carries ``filename`` and a boolean ``ok_col``.  The metrics
     table is also the counters' state.  With ``changelog``, every changed
     file also gets a retract of its previous counts (when it had any) and an
-    add of the new ones.
+    add of the new ones.  With ``expire_after``, such as ``"30 days"``, a file
+    that got no flow for so long starts from zero again.
     """
 
-    def __init__(self, metrics: str, changelog: str | None = None, ok_col: str = "compliant"):
+    def __init__(self, metrics: str, changelog: str | None = None, ok_col: str = "compliant",
+                 expire_after: str | None = None):
         self.metrics, self.changelog, self.ok_col = metrics, changelog, ok_col
+        self.expire_after = expire_after
 
     def prepare(self, spark: SparkSession) -> None:
         E.ensure_table(spark, self.metrics, METRICS)
@@ -196,13 +200,22 @@ class AccumulatedCounts:
         ok = F.col(self.ok_col)
         fresh = batch.groupBy("filename").agg(F.count_if(ok).alias("_c"),
                                               F.count_if(~ok).alias("_n"))
-        prior = latest_counts(spark, self.metrics, before=epoch_id)
-        side = prior.select("filename", F.lit(True).alias("_known"),
+        prior = E.latest_before(spark, self.metrics, METRICS, ["filename"],
+                                [*COUNT_COLUMNS, "timestamp"], epoch_id)
+        counted = F.lit(True)
+        if self.expire_after:
+            idle_since = F.current_timestamp() - F.expr(f"INTERVAL {self.expire_after}")
+            counted = F.col("timestamp") >= idle_since
+        side = prior.select(F.col("filename").alias("_pf"), F.lit(True).alias("_known"),
+                            counted.alias("_counted"),
                             F.col("compliant_count").alias("_pc"),
                             F.col("non_compliant_count").alias("_pn"))
-        merged = (fresh.join(side, "filename", "left")
-                  .withColumns({"compliant_count": F.coalesce("_pc", F.lit(0)) + F.col("_c"),
-                                "non_compliant_count": F.coalesce("_pn", F.lit(0)) + F.col("_n")})
+        merged = (fresh.join(side, fresh["filename"].eqNullSafe(side["_pf"]), "left")
+                  .withColumns({
+                      "compliant_count": F.when(F.col("_counted"), F.col("_pc")).otherwise(0)
+                      + F.col("_c"),
+                      "non_compliant_count": F.when(F.col("_counted"), F.col("_pn")).otherwise(0)
+                      + F.col("_n")})
                   .persist())
         try:
             if self.changelog:
