@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.addresses import cidr_bounds, ipv4_number
 from flowguard.functions.names import base_name
+from flowguard.operators.periods import period_starts, slot_start
 
 # The subnets allowed by default.
 SUBNET_WHITELIST = ("subnet-a", "subnet-b")
@@ -205,3 +206,31 @@ def cidr_entry_coverage(df: DataFrame, whitelist: DataFrame) -> DataFrame:
             .select("entry_id", "value",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("flows", "addresses")]))
+
+
+def violation_incidents(records: DataFrame, whitelist: Sequence[str] = SUBNET_WHITELIST,
+                        gap: str = "30 minutes") -> DataFrame:
+    """Each source's non-compliant flows, joined into one incident while no pause
+    between them is longer than ``gap``.
+
+    Records that differ in ``seq`` only are re-reads and count once.  Flows in a
+    slot as long as the pause always share an incident, so they are aggregated
+    by slot before incidents are cut: a busy source is spread over its slots.
+    """
+    violations = records.where(~subnet_compliant(whitelist) & F.col("src_ip").isNotNull()
+                               & F.col("start_time").isNotNull())
+    flows = violations.drop("seq").distinct()
+    per_peer = flows.groupBy("src_ip", slot_start("start_time", gap).alias("_slot"), "dst_ip").agg(
+        F.min("start_time").alias("_first"), F.max("start_time").alias("_last"),
+        F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"))
+    slots = per_peer.groupBy("src_ip", "_slot").agg(F.min("_first").alias("_first"),
+                                                    F.max("_last").alias("_last"))
+    incidents = (period_starts(slots, ["src_ip"], "_first", "_last", gap)
+                 .select("src_ip", "_slot", F.col("period_start").alias("started_at")))
+    totals = [F.max("_last").alias("_last"), F.sum("flows").alias("flows"),
+              F.sum("bytes").alias("bytes")]
+    by_incident = (per_peer.join(incidents, ["src_ip", "_slot"])
+                   .groupBy("src_ip", "started_at", "dst_ip").agg(*totals)
+                   .groupBy("src_ip", "started_at")
+                   .agg(*totals, F.count("dst_ip").alias("destinations")))
+    return by_incident.withColumnRenamed("_last", "last_flow_at")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.operators.ordering import sequence_numbers
+from flowguard.operators.periods import with_latest_reading
 
 # Routing fields the collectors expect in each envelope.
 ENVELOPE_INDEX = "main"
@@ -25,6 +26,8 @@ ENVELOPE_SOURCETYPE = "generic_single_line"
 BATCH_SIZE = 3
 # Status reported for a batch that no collector answered.
 NO_ANSWER_STATUS = 500
+# How long one attempt may take.
+ATTEMPT_TIMEOUT_MS = 10_000
 
 
 def wrap_events(df: DataFrame, index: str = ENVELOPE_INDEX,
@@ -173,6 +176,35 @@ def judge_attempts(ranked: DataFrame, health: DataFrame, shard_by: Sequence[str]
         "outcome", F.col("_status").alias("status"), F.col("_body").alias("response_body"))
 
 
+def failover_waits(ranked: DataFrame, health: DataFrame, timings: DataFrame,
+                   shard_by: Sequence[str] = ("relay",), time_col: str = "batch_time",
+                   timeout_ms: int = ATTEMPT_TIMEOUT_MS) -> DataFrame:
+    """How long each batch waits until an endpoint answers, trying them by ``rank``.
+
+    An endpoint answers if its health window says so and its latest timed
+    request took less than ``timeout_ms``; without a timing it answers at once.
+    ``fastest_ms`` is what the quickest answering endpoint would have taken.
+    """
+    usable = timings.where(F.col("duration_ms") >= 0)
+    timed = with_latest_reading(ranked, usable, "endpoint_id", time_col, "measured_at",
+                                "timing_id", "duration_ms")
+    judged = _health_lookup(timed.fillna(0, ["duration_ms"]), health, time_col)
+    answers = F.coalesce(F.col("_outcome") == "response", F.lit(False)) & (
+        F.col("duration_ms") < timeout_ms)
+    cost = F.when(F.col("_outcome") == "timeout", timeout_ms).otherwise(
+        F.least("duration_ms", F.lit(timeout_ms)))
+    per_batch = Window.partitionBy(*shard_by, "batch_no")
+    tried = judged.select(*shard_by, "batch_no", "rank", "url", "duration_ms",
+                          answers.alias("_answers"), cost.alias("_cost"))
+    tried = tried.withColumn("_stop", F.min(F.when(F.col("_answers"), F.col("rank"))).over(per_batch))
+    made = F.col("_stop").isNull() | (F.col("rank") <= F.col("_stop"))
+    return tried.groupBy(*shard_by, "batch_no").agg(
+        F.count_if(made).cast("int").alias("attempts"),
+        F.max(F.when(F.col("rank") == F.col("_stop"), F.col("url"))).alias("endpoint"),
+        F.sum(F.when(made, F.col("_cost"))).alias("wait_ms"),
+        F.min(F.when(F.col("_answers"), F.col("duration_ms"))).alias("fastest_ms"))
+
+
 def receipts_from_attempts(attempts: DataFrame,
                            shard_by: Sequence[str] = ("relay",)) -> DataFrame:
     """One receipt per batch from its attempts: the endpoint that answered,

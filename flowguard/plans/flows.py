@@ -149,3 +149,8 @@ def noncompliant_flows_by_protocol(spark: SparkSession, folder: str) -> DataFram
 
 def cidr_whitelist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return C.cidr_entry_coverage(records(spark, folder), tables.load(spark, folder, "whitelist"))
+
+
+def violation_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-compliant flows gathered into incidents, for those who respond to them."""
+    return C.violation_incidents(records(spark, folder))

@@ -124,6 +124,14 @@ def collector_load(spark: SparkSession, folder: str) -> DataFrame:
     return W.collector_load(ranked, receipts, _pool(spark, folder, FAILOVER_POOL))
 
 
+def failover_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting time of each full batch in its failover order, beside the best possible."""
+    batches = full_batches(spark, folder).select("relay", "batch_no", "batch_time")
+    return W.failover_waits(_ranked(spark, folder, batches),
+                            tables.load(spark, folder, "collector_health"),
+                            tables.load(spark, folder, "collector_timings"))
+
+
 def event_decode_report(spark: SparkSession, folder: str) -> DataFrame:
     per_relay = events(spark, folder).groupBy("relay").agg(
         F.count(F.lit(1)).alias("bodies"), F.count_if(F.col("event").isNull()).alias("null_events"))

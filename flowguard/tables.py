@@ -14,6 +14,7 @@ TABLES = (
     "whitelist",
     "collectors",
     "collector_health",
+    "collector_timings",
 )
 
 

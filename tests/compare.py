@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["flow_records", "flow_json", "flow_lines", "announcements", "metric_history",
-          "event_bodies", "whitelist", "collectors", "collector_health"]
+          "event_bodies", "whitelist", "collectors", "collector_health",
+          "collector_timings"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
