@@ -233,6 +233,44 @@ def dead_letters(batches: DataFrame, receipts: DataFrame,
             .join(batches.select(*keys, "payload"), keys))
 
 
+def resend_hourly(letters: DataFrame, endpoints: DataFrame, health: DataFrame,
+                  shard_by: Sequence[str] = ("relay",), time_col: str = "batch_time") -> DataFrame:
+    """Send undelivered batches again at every full hour until one is accepted.
+
+    Adds ``delivered_at``, the accepting ``endpoint`` and ``resends``, the hours at
+    which the batch was sent; all NULL where no hour in the health log delivers.
+    What an hour brings depends only on the order of the endpoints, so it is
+    worked out once for each order, and batches look up their first hour.
+    """
+    keys = [*shard_by, "batch_no"]
+    hour = F.expr("INTERVAL 1 HOUR")
+    place = F.struct("rank", "endpoint_id", "url")
+    orders = (order_endpoints(letters.select(*keys), endpoints, shard_by).groupBy(*keys)
+              .agg(F.array_sort(F.collect_list(place)).alias("_order")))
+    waiting = letters.join(orders, keys).withColumn(
+        "_first", F.date_trunc("hour", time_col) + hour)
+
+    begin = F.date_trunc("hour", F.col("valid_from") - F.expr("INTERVAL 1 MICROSECOND")) + hour
+    hours = F.when(begin < F.col("valid_to"), F.sequence(
+        begin, F.greatest(begin, F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), hour))
+    answers = (health.where("outcome = 'response'")
+               .select("endpoint_id", "status", F.explode(hours).alias("delivered_at")))
+    per_order = Window.partitionBy("_order").orderBy("delivered_at")
+    accepted = (waiting.groupBy("_order").agg(F.min("_first").alias("_since"))
+                .select("_order", "_since", F.inline("_order"))
+                .join(answers, "endpoint_id").groupBy("_order", "_since", "delivered_at")
+                .agg(F.min_by(F.struct("status", "url"), "rank").alias("_answer"))
+                .where("_answer.status = 200")
+                .withColumn("_after", F.lag("delivered_at").over(per_order) + hour))
+    since = F.least(F.coalesce("_after", "_since"), F.col("delivered_at"))
+    outcome = accepted.select("_order", "delivered_at", F.col("_answer.url").alias("endpoint"),
+                              F.explode(F.sequence(since, F.col("delivered_at"), hour))
+                              .alias("_first"))
+    sent = F.expr("(unix_seconds(delivered_at) - unix_seconds(_first)) div 3600 + 1")
+    return (waiting.join(outcome, ["_order", "_first"], "left")
+            .select(*letters.columns, "delivered_at", "endpoint", sent.alias("resends")))
+
+
 def collector_load(ranked: DataFrame, receipts: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Per pool url: batches ranking it first, batches it answered and
     batches it accepted (status 200)."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowguard import tables
 from flowguard.operators import forwarding as W
@@ -18,6 +19,7 @@ from flowguard.sinks import http as H
 from flowguard.session import fresh_location, use_utc
 from flowguard.sinks.tables import read_table, write_table
 from flowguard.sources.events import decode_events as decode
+from flowguard.streaming import epochs as E
 
 FAILOVER_POOL = "failover"
 SIMPLE_POOL = "simple"
@@ -146,42 +148,80 @@ RECEIPT_COLUMNS = ["relay", "batch_no", "first_request_id", "endpoint", "attempt
                    "status", "response_body", "delivered"]
 
 
-def _deliver(spark: SparkSession, folder: str, pool: str) -> tuple[str, str]:
+def _deliver(spark: SparkSession, folder: str, pool: str) -> str:
     """Write every full batch of ``pool`` with its payload, judge it, then write
-    the receipts and, from them, the dead letters.  Returns the locations of
-    these two tables."""
+    the receipts and, from them, the dead letters.  Returns the folder of the
+    tables ``batches``, ``receipts`` and ``dead_letters``."""
     run = fresh_location(spark, f"relay-{pool}")
     batches = read_table(spark, write_table(batch_payloads(spark, folder, pool), f"{run}/batches"))
     receipts = W.receipts_from_attempts(_attempts(spark, folder, batches, pool))
     receipts = receipts.join(batches.select("relay", "batch_no", "first_request_id"),
                              ["relay", "batch_no"])
     receipts_at = write_table(receipts.select(*RECEIPT_COLUMNS), f"{run}/receipts")
-    dead_at = write_table(W.dead_letters(batches, read_table(spark, receipts_at)),
-                          f"{run}/dead_letters")
-    return receipts_at, dead_at
+    write_table(W.dead_letters(batches, read_table(spark, receipts_at)), f"{run}/dead_letters")
+    return run
 
 
 def forward_events_failover_job(spark: SparkSession, folder: str) -> DataFrame:
     """Failover relay: envelopes, batches of three, payload without
     separators, endpoints in per-batch order; receipts and dead letters are
     written as tables and the receipts are returned."""
-    receipts_at, _ = _deliver(spark, folder, FAILOVER_POOL)
-    return read_table(spark, receipts_at)
+    return read_table(spark, f"{_deliver(spark, folder, FAILOVER_POOL)}/receipts")
 
 
 def forward_events_simple_job(spark: SparkSession, folder: str) -> DataFrame:
     """Simple relay: bare events as a JSON array, one collector, one attempt."""
-    receipts_at, _ = _deliver(spark, folder, SIMPLE_POOL)
-    return read_table(spark, receipts_at)
+    return read_table(spark, f"{_deliver(spark, folder, SIMPLE_POOL)}/receipts")
 
 
 def dead_letter_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Undelivered batches of the failover relay, read from its dead-letter
     table."""
-    _, dead_at = _deliver(spark, folder, FAILOVER_POOL)
-    return read_table(spark, dead_at)
+    return read_table(spark, f"{_deliver(spark, folder, FAILOVER_POOL)}/dead_letters")
 
 
+RESENT = T.StructType([
+    T.StructField("relay", T.StringType()),
+    T.StructField("batch_no", T.LongType()),
+    T.StructField("idempotency_key", T.StringType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("resends", T.LongType()),
+])
+
+
+def resend_dead_letters(letters: DataFrame, endpoints: DataFrame, health: DataFrame,
+                        location: str, run_id: int = 0) -> DataFrame:
+    """Send dead letters again until accepted and keep what was delivered at ``location``.
+
+    ``letters`` has ``relay``, ``batch_no``, ``batch_time`` and ``payload``, which is
+    sent unchanged under the batch's first idempotency key.  Batches that an
+    earlier run delivered are left out; repeating a ``run_id`` repeats its result.
+    Returns the deliveries of all runs; other letters stay where they are.
+    """
+    spark = letters.sparkSession
+    E.ensure_table(spark, location, RESENT)
+    done = E.read_before(spark, location, RESENT, run_id).select("relay", "batch_no")
+    waiting = letters.join(done, ["relay", "batch_no"], "left_anti")
+    sent = W.resend_hourly(waiting, endpoints, health).where("delivered_at IS NOT NULL")
+    E.write_epoch(sent.withColumn("idempotency_key", W.batch_key()).select(*RESENT.names),
+                  location, run_id)
+    return E.read_epochs(spark, location, RESENT)
+
+
+def resend_dead_letters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When and where each undelivered batch of the failover relay arrived in the end."""
+    run = _deliver(spark, folder, FAILOVER_POOL)
+    dead = read_table(spark, f"{run}/dead_letters")
+    times = read_table(spark, f"{run}/batches").select("relay", "batch_no", "batch_time")
+    resent = resend_dead_letters(dead.join(times, ["relay", "batch_no"]),
+                                 _pool(spark, folder, FAILOVER_POOL),
+                                 tables.load(spark, folder, "collector_health"), f"{run}/resent")
+    return dead.join(resent, ["relay", "batch_no"], "left").select(
+        "relay", "batch_no", F.col("status").alias("first_status"), "delivered_at", "endpoint",
+        "resends")
+
 def forward_events_live(spark: SparkSession, folder: str, pool: str = FAILOVER_POOL,
                         transport=H.UrllibTransport, token_env: str | None = "COLLECTOR_TOKEN",
                         scheme: str = "Bearer", timeout: float = H.DEFAULT_TIMEOUT) -> DataFrame:

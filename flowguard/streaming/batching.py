@@ -121,6 +121,13 @@ class StreamBatches:
         E.snapshot_if_due(spark, self.cursor, self.cursor_schema, self.shard_by, state_cols,
                           epoch_id)
 
+    def pending_events(self, spark: SparkSession) -> DataFrame:
+        """Events that wait for their batch to fill, with its ``batch_no``."""
+        state = E.latest(spark, self.cursor, self.cursor_schema, self.shard_by,
+                         ["next_batch_no", "pending"])
+        return state.select(F.col("next_batch_no").alias("batch_no"),
+                            F.explode("pending").alias("_p")).select("_p.*", "batch_no")
+
 
 def emitted_batches(spark: SparkSession, output: str, row: T.StructType,
                     shard_by: Sequence[str] = ("relay",),

@@ -31,6 +31,12 @@ RECEIPTS = T.StructType([
     T.StructField("response_body", T.StringType()),
     T.StructField("delivered", T.BooleanType()),
 ])
+EVENTS = T.StructType([
+    T.StructField("relay", T.StringType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("text", T.StringType()),
+])
 DEAD_LETTERS = T.StructType([*BATCH, T.StructField("status", T.IntegerType()),
                              T.StructField("payload", T.StringType())])
 
@@ -75,6 +81,12 @@ def judged_by_health(endpoints: DataFrame, health: DataFrame) -> Callable[[DataF
     return deliver
 
 
+def event_batches(location: str, **options) -> StreamBatches:
+    """The sink that keeps a relay's batches and pending events below ``location``."""
+    return StreamBatches(EVENTS, f"{location}/batches", f"{location}/pending",
+                         time_col="received_at", **options)
+
+
 def relay_job(bodies: DataFrame, location: str, checkpoint: str,
               deliver: Callable[[DataFrame], DataFrame], envelopes: bool = True,
               flush_after: str | None = None, name: str = "relay",
@@ -91,8 +103,28 @@ def relay_job(bodies: DataFrame, location: str, checkpoint: str,
     events = (decode_events(bodies, keep=["relay", "request_id", "received_at"])
               .select("relay", "request_id", "received_at", text.alias("text")))
     delivery = BatchDelivery(location, W.concat_payload if envelopes else W.array_payload, deliver)
-    sink = StreamBatches(events.schema, f"{location}/batches", f"{location}/pending",
-                         flush_after=flush_after, time_col="received_at", on_full=delivery)
+    sink = event_batches(location, flush_after=flush_after, on_full=delivery)
     sink.prepare(bodies.sparkSession)
     writer = events.writeStream.outputMode("append").foreachBatch(sink)
     return configure(writer, name, checkpoint, backfill).start()
+
+
+def event_states(spark: SparkSession, location: str) -> DataFrame:
+    """What became of each event that the relay at ``location`` took in.
+
+    ``state`` is ``pending`` while its batch is not full, then ``delivered`` or
+    ``undelivered``; the events of a batch share its ``endpoint`` and ``status``.
+    """
+    sink = event_batches(location)
+    sent = E.read_epochs(spark, sink.output, sink.emitted_schema)
+    receipts = E.read_epochs(spark, f"{location}/receipts", RECEIPTS)
+    answered = sent.select("request_id", "relay", "batch_no").join(
+        receipts.select("relay", "batch_no", "delivered", "endpoint", "status"),
+        ["relay", "batch_no"])
+    state = F.when(F.col("delivered"), "delivered").otherwise("undelivered")
+    pending = sink.pending_events(spark)
+    return answered.select("request_id", "relay", "batch_no", state.alias("state"), "endpoint",
+                           "status").unionByName(
+        pending.select("request_id", "relay", "batch_no", F.lit("pending").alias("state"),
+                       F.lit(None).cast("string").alias("endpoint"),
+                       F.lit(None).cast("int").alias("status")))
