@@ -118,15 +118,19 @@ def mix_sources(documents: DataFrame, blocks: int = BLOCKS, seed: int = SEED) ->
 def draw_mix(documents: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
     """The mix itself, with the columns of ``documents``: a document comes once
     for each time it is taken whole, and once more, cut to its first words, for
-    the words taken beyond that."""
-    taken = stored(mix_sources(documents, blocks, seed).where("taken > 0").groupBy("doc_id")
-                   .agg(F.max("taken").alias("__taken"), F.max("size").alias("__size")), "taken")
+    the words taken beyond that.  Rows that are equal in ``doc_id``, null or not,
+    and size are all taken as often as the one taken most."""
+    # A struct equals another one with the same null fields.
+    taken = stored(mix_sources(documents, blocks, seed).where("taken > 0")
+                   .groupBy(F.struct("doc_id", F.col("size").alias("__size")).alias("__row"))
+                   .agg(F.max("taken").alias("__taken")), "taken")
+    sized = documents.withColumn("__size", count_words(F.col("text")))
     count = F.ceil(F.col("__taken") / F.col("__size")).cast("int")
     left = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
     beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"{WORD}[ \\t-\\r]*"), F.lit(0)),
                                      F.lit(1), left.cast("int")), "")
     text = F.when(left >= F.col("__size"), F.col("text")).otherwise(beginning)
-    return (documents.join(taken, "doc_id")
+    return (sized.withColumn("__row", F.struct("doc_id", "__size")).join(taken, "__row")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), count)))
             .withColumn("text", text).select(documents.columns))
 
