@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowguard import tables
 from flowguard.operators import intake as I
-from flowguard.operators.metrics import latest_metrics_per_file
+from flowguard.operators import metrics as M
 from flowguard.session import fresh_location, use_utc
 from flowguard.sinks.tables import read_table, write_table
 from flowguard.sources import announcements as A
@@ -76,7 +76,7 @@ def file_intake_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every flow file from landing to metrics, to find stuck or miscounted ones."""
     return I.file_audit(I.file_of(_load(spark, folder, "flow_json")),
                         announcements(spark, folder), records_by_file(spark, folder),
-                        latest_metrics_per_file(_load(spark, folder, "metric_history")))
+                        M.latest_metrics_per_file(_load(spark, folder, "metric_history")))
 
 
 def parse_flow_lines(spark: SparkSession, folder: str) -> DataFrame:
