@@ -160,8 +160,9 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                                    window_rows, "key long, start int, open boolean, anchor long, content long"),
                        "boundary-windows")
     place = F.xxhash64("key", "start")
-    common = (looked_up.groupBy("anchor", "content").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-              .where("low != high").select("anchor", "content"))
+    # Stored, so that Spark can split the join where a window is very common.
+    common = stored(looked_up.groupBy("anchor", "content").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                    .where("low != high").select("anchor", "content"), "common-windows")
     single = (looked_up.where("open").join(common, ["anchor", "content"], "left_semi")
               .select("key", "start", F.lit(1).alias("size")))
     return (whole.union(single).distinct().groupBy("key")
