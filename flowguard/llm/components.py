@@ -2,8 +2,9 @@
 
 Large-star and small-star steps alternate until every node points at the
 smallest node of its component.  Each step takes one minimum per node, which
-combines before the shuffle, and one join, which Spark can split when a node
-has very many neighbours.
+combines before the shuffle, and one join.  The minima are stored first: Spark
+can split the join where a node has very many neighbours only if both sides are
+shuffled right before it.
 """
 
 from __future__ import annotations
@@ -40,14 +41,14 @@ def tidy(edges: DataFrame) -> DataFrame:
 def large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour."""
     both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
-    smallest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+    smallest = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")), "smallest-neighbours")
     return tidy(edges.join(smallest, F.col("a") == F.col("node"))
                 .select(F.least("least", "a").alias("a"), "b"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("least"))
+    smallest = stored(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("least")), "smallest-neighbours")
     joined = edges.join(smallest, F.col("b") == F.col("node"))
     return tidy(joined.select(F.col("least").alias("a"),
                               F.explode(F.array("a", "b")).alias("b")))
