@@ -1,10 +1,12 @@
 """Mixing sources to target weights.
 
 Each source gets a target of words from its weight, limited by how often its
-text may repeat.  The mix is made of blocks of equally many words.  Blocks go to
+text may repeat.  The mix is made of blocks of equally many words, few enough
+that small sources get their share in a corpus of any size.  Blocks go to
 the sources one after another by the highest quotient of target over 1, 3, 5, ...
-(Sainte-Lague), so every source gets a whole number of them.  A source is cut
-into shards of bounded size, each with its own quota of blocks.  The documents of
+(Sainte-Lague), so every source gets a whole number of them, and at least one if
+it has words.  A source is cut into shards of bounded size, much larger than a
+block, each with its own quota of blocks.  The documents of
 a shard form a ring in an order fixed by a seed, and the shard's blocks are laid
 along that ring from its start; what they cover is taken.
 
@@ -21,8 +23,8 @@ from flowguard.llm.common import read_table, stored
 WEIGHTS = (3, 1, 2)  # of the sources in order of name, repeating; no name comes last
 SHARE = 1.5  # words of the mix, relative to those of all sources
 MOST_REPEATS = 2  # how often a text may be taken
-BLOCKS = 20_000  # blocks in the mix
-SHARD_ROWS = 8192  # documents of a shard, on average
+BLOCK_WORDS = 32  # words of a block
+SHARD_SIZE = 1_000_000  # words and documents of a shard together, on average
 SEED = 11
 WORD = "[^ \\t-\\r]+"
 
@@ -55,19 +57,34 @@ def source_targets(sources: DataFrame) -> DataFrame:
             .select("source", "source_size", "documents", "target"))
 
 
-def block_quotas(targets: DataFrame, blocks: int) -> DataFrame:
-    """``source`` and ``quota``: how many of ``blocks`` blocks each source gets
-    by the highest quotients."""
-    total = F.sum("target").over(Window.partitionBy())
-    most = F.ceil(F.col("target") / total * blocks).cast("int") + 1
-    seats = (targets.where("target > 0").select("source", "target", most.alias("most"))
-             .select("source", "target", F.explode(F.sequence(F.lit(0), F.col("most"))).alias("seat")))
-    return (seats.select("source", (F.col("target") / (2 * F.col("seat") + 1)).alias("quotient"))
-            .orderBy(F.desc("quotient"), F.asc_nulls_last("source")).limit(blocks)
-            .groupBy("source").agg(F.count("*").alias("quota")))
+def block_quotas(targets: DataFrame, blocks: int | None = None) -> DataFrame:
+    """``source``, ``quota`` and ``block`` of each source that has words: how many
+    of ``blocks`` blocks it gets by the highest quotients, one at least, and the
+    words of a block.  Without ``blocks`` there is one per ``BLOCK_WORDS`` words.
 
-
-def mix_sources(documents: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+    Rounding the shares of n sources moves their sum by n / 2 at most.  So what a
+    source gets of n / 2 blocks fewer is its own in any case, it never gets more
+    than of n / 2 blocks more, and only the few blocks between are compared.
+    """
+    every = Window.partitionBy()
+    share = lambda of: F.floor(F.col("target") / F.col("total") * of + 0.5)
+    wanted = F.ceil(F.col("total") / BLOCK_WORDS) if blocks is None else F.lit(blocks)
+    bounds = (targets.where("target > 0")
+              .withColumn("total", F.sum("target").over(every))
+              .withColumn("blocks", wanted.cast("long"))
+              .withColumn("margin", F.count("*").over(every) / 2)
+              .withColumn("sure", share(F.greatest(F.col("blocks") - F.col("margin"), F.lit(0))))
+              .withColumn("most", share(F.col("blocks") + F.col("margin")))
+              .withColumn("open", F.col("blocks") - F.sum("sure").over(every)))
+    quotient = F.col("target") / (2 * F.col("seat") + 1)
+    return (bounds.withColumn("seat", F.explode(F.sequence("sure", "most")))
+            .withColumn("place", F.row_number().over(Window.orderBy(quotient.desc(), F.asc_nulls_last("source"))))
+            .groupBy("source", "sure", (F.col("total") / F.col("blocks")).alias("block"))
+            .agg(F.count_if(F.col("place") <= F.col("open")).alias("won"))
+            .select("source", F.greatest(F.col("sure") + F.col("won"), F.lit(1)).alias("quota"), "block"))
+
+
+def mix_sources(documents: DataFrame, blocks: int | None = None, seed: int = SEED) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` of its source, and ``taken``, the words that the
     mix takes from it, repeats counted.
@@ -82,10 +99,10 @@ def mix_sources(documents: DataFrame, blocks: int = BLOCKS, seed: int = SEED) ->
     quotas = block_quotas(targets, blocks)
     plans = stored(targets.alias("t").join(quotas.alias("q"), F.col("t.source").eqNullSafe(F.col("q.source")), "left")
                    .select("t.*", F.coalesce("q.quota", F.lit(0)).alias("quota"),
-                           (F.sum("target").over(Window.partitionBy()) / blocks).alias("block")), "source-plans")
+                           F.coalesce("q.block", F.lit(0.0)).alias("block")), "source-plans")
 
     order = F.xxhash64(F.lit(seed), "doc_id")
-    shards = F.greatest(F.lit(1), F.ceil(F.col("documents") / SHARD_ROWS))
+    shards = F.ceil((F.col("source_size") + F.col("documents")) / SHARD_SIZE)
     dealt = (sized.alias("d").join(F.broadcast(plans).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
              .select("d.*", "p.source_size", "p.target", "p.quota", "p.block", order.alias("order"),
                      F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), shards).alias("shard")))
@@ -96,11 +113,12 @@ def mix_sources(documents: DataFrame, blocks: int = BLOCKS, seed: int = SEED) ->
                                                      F.first("source_size").alias("all"),
                                                      F.first("quota").alias("quota"))
     upto = F.sum("shard_size").over(Window.partitionBy("source").orderBy("shard"))
-    part = lambda words: F.round(F.col("quota") * words / F.greatest("all", F.lit(1)))
+    part = lambda words: F.round(F.col("quota").cast("double") * words / F.greatest("all", F.lit(1)))
     shard_quotas = per_shard.select("source", "shard", "shard_size",
                                     (part(upto) - part(upto - F.col("shard_size"))).alias("shard_quota"))
 
-    ring = Window.partitionBy("d.source", "d.shard").orderBy("d.order", "d.doc_id", "d.size")
+    ring = (Window.partitionBy("d.source", "d.shard").orderBy("d.order", "d.doc_id", "d.size")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (dealt.alias("d")
               .join(shard_quotas.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
                     & (F.col("d.shard") == F.col("s.shard")))
@@ -115,7 +133,7 @@ def mix_sources(documents: DataFrame, blocks: int = BLOCKS, seed: int = SEED) ->
                          (rounds * F.col("size") + partly).cast("long").alias("taken"))
 
 
-def draw_mix(documents: DataFrame, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+def draw_mix(documents: DataFrame, blocks: int | None = None, seed: int = SEED) -> DataFrame:
     """The mix itself, with the columns of ``documents``: a document comes once
     for each time it is taken whole, and once more, cut to its first words, for
     the words taken beyond that.  Rows that are equal in ``doc_id``, null or not,
