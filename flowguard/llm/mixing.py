@@ -8,7 +8,9 @@ the sources one after another by the highest quotient of target over 1, 3, 5, ..
 it has words.  A source is cut into shards of bounded size, much larger than a
 block, each with its own quota of blocks.  The documents of
 a shard form a ring in an order fixed by a seed, and the shard's blocks are laid
-along that ring from its start; what they cover is taken.
+along that ring from its start; what they cover is taken.  The mix has whole
+documents only: where the blocks end within one, it is left out or comes whole,
+whichever is nearer.
 
 Everything is done with DataFrame functions.
 """
@@ -87,7 +89,14 @@ def block_quotas(targets: DataFrame, blocks: int | None = None) -> DataFrame:
 def mix_sources(documents: DataFrame, blocks: int | None = None, seed: int = SEED) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` of its source, and ``taken``, the words that the
-    mix takes from it, repeats counted.
+    mix takes from it, repeats counted.  See :func:`lay_blocks`."""
+    return lay_blocks(documents, blocks, seed).drop("copies")
+
+
+def lay_blocks(documents: DataFrame, blocks: int | None, seed: int) -> DataFrame:
+    """The columns of :func:`mix_sources` and ``copies``: how often the whole
+    document comes nearest to the words taken.  The first document of a source
+    has one copy at least, so no source is lost to rounding.
 
     A null text has no words; rows without a source form one of their own.
     Reruns agree.  Of rows that are equal in ``doc_id`` and size, it is open
@@ -115,42 +124,39 @@ def mix_sources(documents: DataFrame, blocks: int | None = None, seed: int = SEE
     upto = F.sum("shard_size").over(Window.partitionBy("source").orderBy("shard"))
     part = lambda words: F.round(F.col("quota").cast("double") * words / F.greatest("all", F.lit(1)))
     shard_quotas = per_shard.select("source", "shard", "shard_size",
-                                    (part(upto) - part(upto - F.col("shard_size"))).alias("shard_quota"))
+                                    (part(upto) - part(upto - F.col("shard_size"))).alias("shard_quota"),
+                                    (part(upto - F.col("shard_size")) == 0).alias("leads"))
 
     ring = (Window.partitionBy("d.source", "d.shard").orderBy("d.order", "d.doc_id", "d.size")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (dealt.alias("d")
               .join(shard_quotas.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
                     & (F.col("d.shard") == F.col("s.shard")))
-              .select("d.*", "s.shard_size",
+              .select("d.*", "s.shard_size", "s.leads",
                       F.least(F.col("s.shard_quota") * F.col("d.block"), F.col("s.shard_size") * MOST_REPEATS)
                       .cast("long").alias("laid"),
                       F.sum("d.size").over(ring).alias("end")))
     rounds = F.floor(F.col("laid") / F.greatest("shard_size", F.lit(1)))
     rest = F.col("laid") - rounds * F.col("shard_size")
     partly = F.least("end", rest) - F.least(F.col("end") - F.col("size"), rest)
+    first = F.col("leads") & (F.col("end") == F.col("size")) & (F.col("laid") > 0)
+    copies = F.greatest(rounds + (2 * partly >= F.col("size")).cast("int"), first.cast("int"))
     return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (rounds * F.col("size") + partly).cast("long").alias("taken"))
+                         (rounds * F.col("size") + partly).cast("long").alias("taken"),
+                         F.when(F.col("size") > 0, copies).otherwise(0).cast("int").alias("copies"))
 
 
 def draw_mix(documents: DataFrame, blocks: int | None = None, seed: int = SEED) -> DataFrame:
-    """The mix itself, with the columns of ``documents``: a document comes once
-    for each time it is taken whole, and once more, cut to its first words, for
-    the words taken beyond that.  Rows that are equal in ``doc_id``, null or not,
-    and size are all taken as often as the one taken most."""
+    """The mix itself, with the columns of ``documents``: whole documents, each as
+    often as comes nearest to the words taken from it.  Rows that are equal in
+    ``doc_id``, null or not, and size all come as often as the one taken most."""
     # A struct equals another one with the same null fields.
-    taken = stored(mix_sources(documents, blocks, seed).where("taken > 0")
+    taken = stored(lay_blocks(documents, blocks, seed).where("copies > 0")
                    .groupBy(F.struct("doc_id", F.col("size").alias("__size")).alias("__row"))
-                   .agg(F.max("taken").alias("__taken")), "taken")
-    sized = documents.withColumn("__size", count_words(F.col("text")))
-    count = F.ceil(F.col("__taken") / F.col("__size")).cast("int")
-    left = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
-    beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"{WORD}[ \\t-\\r]*"), F.lit(0)),
-                                     F.lit(1), left.cast("int")), "")
-    text = F.when(left >= F.col("__size"), F.col("text")).otherwise(beginning)
-    return (sized.withColumn("__row", F.struct("doc_id", "__size")).join(taken, "__row")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), count)))
-            .withColumn("text", text).select(documents.columns))
+                   .agg(F.max("copies").alias("__copies")), "taken")
+    return (documents.withColumn("__row", F.struct("doc_id", count_words(F.col("text")).alias("__size")))
+            .join(taken, "__row")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(documents.columns))
 
 
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
