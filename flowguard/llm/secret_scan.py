@@ -1,7 +1,8 @@
 """Secrets in documents: fixed patterns plus assignments of sensitive names.
 
 Besides three patterns, texts are read as source or configuration code:
-``name = "literal"``, ``name: literal``, ``"name": "literal"``.  A literal that
+``name = "literal"``, ``name: literal``, ``"name": "literal"``,
+``name: type = "literal"``.  A literal that
 reaches a sensitive name through another constant, or as a part of a
 concatenation, counts like one assigned directly.
 """
@@ -48,7 +49,11 @@ PLACEHOLDER = re.compile(r"example|changeme|placeholder|redacted|your[_-]|^[x*.]
 SECRET_SCORE = 0.5  # a literal's score from which it is reported
 
 ATOM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\w[\w.+/=-]*)"""
-STATEMENT = re.compile(rf"""["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?:=>|:=|=|:)[ \t]*"""
+# A type like ``str | None``, ``&'static str``, ``String?`` or ``Final[str]``.  What
+# follows its equals sign is quoted or set off by a space, unlike in ``key: c2VjcmV0=``.
+ONE_TYPE = r"""(?:&(?:'\w+[ \t]+)?)?[A-Za-z_](?:[\w.]|::)*(?:[\[<](?:[^"'\n=:]|::)*[\]>])?(?:\[\])*\??"""
+TYPED = rf""":[ \t]*{ONE_TYPE}(?:[ \t]*\|[ \t]*{ONE_TYPE})*(?:[ \t]*=[ \t]*(?=["'])|[ \t]+=[ \t]+)"""
+STATEMENT = re.compile(rf"""["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?:{TYPED}|=>|:=|=|:)[ \t]*"""
                        rf"""({ATOM}(?:[ \t]*\+[ \t]*{ATOM})*)""", re.ASCII)
 ATOMS = re.compile(ATOM, re.ASCII)
 
