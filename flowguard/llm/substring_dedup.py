@@ -1,12 +1,11 @@
 """Passages that occur more than once anywhere in the corpus.
 
-Documents are factored against the rest of the corpus in the manner of relative
-Lempel-Ziv parsing.  The reference is indexed by anchors: of each window of
-words, the eight neighbouring words with the smallest hash, so equal windows
-always share an anchor.  A document meets only the reference blocks whose anchors it has.  There the
-longest factor is tried first, the whole stretch of text that an anchor
-governs.  Where a factor has no copy as a whole, as at the ends of a repeated
-passage, its windows are looked up one by one.
+Documents are cut into factors by anchors: of each window of words, the eight
+neighbouring words with the smallest hash, so equal windows always share an
+anchor.  A factor is the whole stretch of text that an anchor governs.  Factors
+with the same anchor are compared by hash, first as a whole.  Where a factor has
+no copy as a whole, as at the ends of a repeated passage, its windows are looked
+up one by one.
 """
 
 from __future__ import annotations
