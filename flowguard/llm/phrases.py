@@ -2,10 +2,11 @@
 
 Texts are mined in shards (SON partitioning).  A phrase that is frequent as a
 whole reaches its proportional share of the support in at least one shard, so each
-shard reports the word pairs that reach that share, and the union of these misses
-none.  Then all phrases made of such pairs are counted exactly over all texts.
+shard reports the runs of words that reach that share, and the union of these misses
+none.  Pairs are mined first, then runs of three made of such pairs, and so on.  In
+the end all phrases that can still be frequent are counted exactly over all texts.
 
-What a task must know about frequent words and pairs reaches it as a bit filter of
+What a task must know about frequent words and runs reaches it as a bit filter of
 fixed size.  A false hit there costs some counting and changes no result.
 """
 
@@ -27,8 +28,9 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 TOP_PHRASES = 2000  # per language
 COVERED_PERCENT = 80  # share of a phrase's occurrences within a longer one that makes it redundant
-SHARD_BYTES = 4_000_000  # text of one shard
+SHARD_BYTES = 2_000_000  # text of one shard
 FILTER_BITS = 1 << 26
+KEY_BITS = 40  # of a run's hash; runs that share them are taken for one until they are counted exactly
 NO_LANGUAGE = "und"
 
 BREAK, EMPTY = 0, 1  # codes that stand for no word
@@ -90,11 +92,21 @@ def word_keys(lang: str, words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
 
 
-def pair_keys(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """A key for each word and the one after it."""
-    first, second = keys[codes[:-1]], keys[codes[1:]]
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15) ^ second) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed ^ (mixed >> np.uint64(29))
+def known_runs(lang: str, codes: np.ndarray, words: list[bytes],
+               filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one word, two words and so on: the key of the run that begins at
+    each place, and whether it may be frequent.  ``filters`` has one filter for each
+    length but the last, where a run needs both its parts."""
+    single = run = word_keys(lang, words)[codes]
+    known = codes != BREAK
+    for size, bits in enumerate([*filters, None], 1):
+        if size > 1:
+            run = (run[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ single[size - 1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+            run ^= run >> np.uint64(29)
+            known = known[:-1] & known[1:]
+        if bits is not None:
+            known &= passes(bits, run)
+        yield run, known
 
 
 def bit_filter(keys: DataFrame) -> np.ndarray:
@@ -109,53 +121,52 @@ def bit_filter(keys: DataFrame) -> np.ndarray:
 
 
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys & np.uint64(FILTER_BITS - 1)
+    place = keys >> np.uint64(64 - KEY_BITS) & np.uint64(FILTER_BITS - 1)
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def candidate_pairs(documents: DataFrame, frequent: np.ndarray, sizes: dict[str, tuple[int, int]],
-                    min_count: int) -> DataFrame:
-    """``key`` of every word pair that may occur ``min_count`` times: the union of
-    those that are frequent within a shard, by its share of all words.
+def candidates(documents: DataFrame, filters: list[np.ndarray], sizes: dict[str, tuple[int, int]],
+               min_count: int) -> DataFrame:
+    """``key`` of every run of words, one longer than those of the last filter, that
+    may occur ``min_count`` times: the union of those that are frequent within a
+    shard, by its share of all words.
 
     ``sizes`` has the words of each language, in all and in its largest shard.  If
     even that one is too small to hold anything back, the shards' counts add up to
-    the real ones, and pairs that stay below ``min_count`` go."""
+    the real ones, and runs that stay below ``min_count`` go."""
 
     def rows(lang: str, codes: np.ndarray, words: list[bytes]) -> dict:
-        keys = word_keys(lang, words)
-        known = passes(frequent, keys)[codes] & (codes != BREAK)
-        pairs, n = np.unique(pair_keys(keys, codes)[known[:-1] & known[1:]], return_counts=True)
+        *_, (run, known) = known_runs(lang, codes, words, filters)
+        keys, n = np.unique(run[known] >> np.uint64(64 - KEY_BITS), return_counts=True)
         total, largest = sizes[lang]
-        # If a pair had fewer in every shard, all of them would add up to less than min_count.
+        # If a run had fewer in every shard, all of them would add up to less than min_count.
         local = 1 + (min_count - 1) * int((codes != BREAK).sum()) // max(total, 1)
         complete = (min_count - 1) * largest < total
-        frequent_here = n >= local
         seen = n if complete else np.full(len(n), min_count)
-        return {"key": pairs[frequent_here].view(np.int64), "n": seen[frequent_here]}
+        return {"key": keys[n >= local].view(np.int64), "n": seen[n >= local]}
 
     return (map_shards(documents, rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= min_count).select("key"))
 
 
-def phrase_counts(documents: DataFrame, pairs: np.ndarray, max_words: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of 2 to ``max_words`` words whose
-    neighbouring words pass the filter ``pairs``."""
+def phrase_counts(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of all phrases of two words and more that pass
+    the filters of their length, the longest by both their parts."""
 
     def rows(lang: str, codes: np.ndarray, words: list[bytes]) -> dict:
-        linked = (codes[:-1] != BREAK) & (codes[1:] != BREAK)
-        linked &= passes(pairs, pair_keys(word_keys(lang, words), codes))
-        linked = np.r_[linked, np.zeros(max_words, bool)]
-        at = np.flatnonzero(linked)
-        group, phrases, counts = codes[at], [], []
-        for size in range(2, max_words + 1):
+        group, phrases, counts = codes, [], []
+        at = np.arange(len(codes))
+        for size, (_, known) in enumerate(known_runs(lang, codes, words, filters), 1):
+            # Longer phrases begin where shorter ones do.
+            stays = np.r_[known, np.zeros(size - 1, bool)][at]
+            at, group = at[stays], group[stays]
+            if size == 1:
+                continue
             # Phrases are equal if their beginnings and their last words are.
             _, first, group, n = np.unique(group * len(words) + codes[at + size - 1], return_index=True,
                                            return_inverse=True, return_counts=True)
             phrases += [b" ".join([words[c] for c in codes[i:i + size]]).decode() for i in at[first]]
             counts += n.tolist()
-            longer = linked[at + size - 1]
-            at, group = at[longer], group[longer]
         return {"lang": [lang] * len(phrases), "phrase": phrases, "n": counts}
 
     return (map_shards(documents, rows, "lang string, phrase string, n long")
@@ -171,9 +182,10 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT,
     totals = words.where("word IS NULL")
     sizes = {r["lang"]: (r["n"], r["largest"]) for r in totals.collect()}  # one row per language
     frequent = words.where((F.col("n") >= min_count) & F.col("word").isNotNull())
-    known = bit_filter(frequent.select(F.xxhash64("lang", "word").alias("key")))
-    pairs = bit_filter(candidate_pairs(documents, known, sizes, min_count))
-    phrases = phrase_counts(documents, pairs, max_words).where(F.col("n") >= min_count)
+    filters = [bit_filter(frequent.select(F.expr(f"shiftrightunsigned(xxhash64(lang, word), {64 - KEY_BITS})").alias("key")))]
+    while len(filters) < max_words - 1:
+        filters.append(bit_filter(candidates(documents, filters, sizes, min_count)))
+    phrases = phrase_counts(documents, filters).where(F.col("n") >= min_count)
     return (stored(phrases.unionByName(frequent.select("lang", F.col("word").alias("phrase"), "n")), "phrases"),
             totals.select("lang", "n"))
 
