@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowguard import tables
 from flowguard.operators import compliance as C
 from flowguard.operators import intake as I
+from flowguard.operators import investigation as V
 from flowguard.operators import metrics as M
 from flowguard.session import use_utc
 
@@ -154,3 +155,23 @@ def cidr_whitelist_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def violation_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Non-compliant flows gathered into incidents, for those who respond to them."""
     return C.violation_incidents(records(spark, folder))
+
+
+def rolling_destinations_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, how many destinations each source reached lately, to spot scans."""
+    return V.rolling_destinations(records(spark, folder))
+
+
+def call_home_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Address pairs whose non-compliant flows recur at a steady interval."""
+    return V.call_home_pairs(records(spark, folder))
+
+
+def violation_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses by how dense a group they exchange non-compliant traffic with."""
+    return V.violation_cores(records(spark, folder))
+
+
+def whitelist_range_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """The few address ranges that would complete the whitelist."""
+    return V.range_proposals(records(spark, folder), cidr_whitelist(spark, folder))

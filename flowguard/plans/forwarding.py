@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from flowguard import tables
 from flowguard.operators import forwarding as W
+from flowguard.operators import slowdowns
 from flowguard.sinks import http as H
 from flowguard.session import fresh_location, use_utc
 from flowguard.sinks.tables import read_table, write_table
@@ -134,6 +135,13 @@ def failover_wait_times(spark: SparkSession, folder: str) -> DataFrame:
                             tables.load(spark, folder, "collector_timings"))
 
 
+def collector_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when each collector has been answering more slowly."""
+    use_utc(spark)
+    return slowdowns.collector_slowdowns(tables.load(spark, folder, "collectors"),
+                                         tables.load(spark, folder, "collector_timings"))
+
+
 def event_decode_report(spark: SparkSession, folder: str) -> DataFrame:
     per_relay = events(spark, folder).groupBy("relay").agg(
         F.count(F.lit(1)).alias("bodies"), F.count_if(F.col("event").isNull()).alias("null_events"))

@@ -35,6 +35,7 @@ from flowguard.operators.forwarding import batch_key
 # no proper answer came.
 Transport = Callable[[str, bytes, dict, float], tuple[int, str]]
 
+EVENT_TIME = "Event-Time"  # header with the time of the batch, in microseconds since 1970
 NO_ANSWER_STATUS = 500
 DEFAULT_TIMEOUT = 10.0
 
@@ -83,8 +84,9 @@ def deliver_with_failover(batches: DataFrame, shard_by: Sequence[str] = ("relay"
 
     ``transport`` builds the sender once per partition.  With a single url
     per batch this is the simple relay: one attempt, and its answer or the
-    error text with status 500.
+    error text with status 500.  If batches have a ``batch_time``, it is sent too.
     """
+    timed = "batch_time" in batches.columns
     keys = list(shard_by)
     retry = frozenset(int(s) for s in retry_statuses)
     schema = receipt_schema(batches, keys)
@@ -97,6 +99,8 @@ def deliver_with_failover(batches: DataFrame, shard_by: Sequence[str] = ("relay"
             for row in frame.itertuples(index=False):
                 rec = row._asdict()
                 headers = {"Content-Type": "application/json", "Idempotency-Key": rec["batch_key"]}
+                if timed:
+                    headers[EVENT_TIME] = str(rec["event_time"])
                 if token:
                     headers["Authorization"] = f"{scheme} {token}"
                 payload = (rec["payload"] or "").encode("utf-8")
@@ -118,7 +122,8 @@ def deliver_with_failover(batches: DataFrame, shard_by: Sequence[str] = ("relay"
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     rows = batches.select(*keys, F.col("batch_no").cast("bigint").alias("batch_no"),
-                          "payload", "endpoints", batch_key(keys).alias("batch_key"))
+                          "payload", "endpoints", batch_key(keys).alias("batch_key"),
+                          *([F.unix_micros("batch_time").alias("event_time")] if timed else []))
     return rows.mapInPandas(post_partition, schema)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.operators import forwarding as W
+from flowguard.sinks import http as H
 from flowguard.sources.events import decode_events
 from flowguard.streaming import epochs as E
 from flowguard.streaming.batching import StreamBatches
@@ -46,11 +47,13 @@ class BatchDelivery:
 
     ``deliver`` takes batches (``relay``, ``batch_no``, ``batch_time``,
     ``payload``) and returns a receipt for each.  ``payload`` joins the texts
-    of a batch.  Tables are written below ``location``.
+    of a batch.  ``time_col`` of its last event is the batch's time.  Tables are
+    written below ``location``.
     """
 
     def __init__(self, location: str, payload: Callable[[Column], Column],
-                 deliver: Callable[[DataFrame], DataFrame]):
+                 deliver: Callable[[DataFrame], DataFrame], time_col: str = "received_at"):
+        self.time_col = time_col
         self.receipts, self.dead_letters = f"{location}/receipts", f"{location}/dead_letters"
         self.payload, self.deliver = payload, deliver
 
@@ -60,7 +63,7 @@ class BatchDelivery:
 
     def __call__(self, slots: DataFrame, epoch_id: int) -> None:
         spark = slots.sparkSession
-        batches = (W.batch_summaries(slots, {"texts": F.col("text")})
+        batches = (W.batch_summaries(slots, {"texts": F.col("text")}, time_col=self.time_col)
                    .withColumn("payload", self.payload(F.col("texts"))))
         if not E.committed(spark, self.receipts, RECEIPTS, epoch_id):
             receipts = self.deliver(batches.select("relay", "batch_no", "batch_time", "payload"))
@@ -81,6 +84,17 @@ def judged_by_health(endpoints: DataFrame, health: DataFrame) -> Callable[[DataF
     return deliver
 
 
+def posted(endpoints: DataFrame, **options) -> Callable[[DataFrame], DataFrame]:
+    """Delivery by posts from the executors to ``endpoints``, in each batch's own order.
+    ``options`` are those of ``deliver_with_failover``."""
+
+    def deliver(batches: DataFrame) -> DataFrame:
+        ranked = W.order_endpoints(batches.select("relay", "batch_no"), endpoints)
+        return H.deliver_with_failover(H.failover_requests(batches, ranked), **options)
+
+    return deliver
+
+
 def event_batches(location: str, **options) -> StreamBatches:
     """The sink that keeps a relay's batches and pending events below ``location``."""
     return StreamBatches(EVENTS, f"{location}/batches", f"{location}/pending",
@@ -96,8 +110,7 @@ def relay_job(bodies: DataFrame, location: str, checkpoint: str,
     Events that do not fill a batch yet wait below ``location`` across
     restarts.  With ``envelopes`` a payload is the envelopes of its events
     without separators, else the events as a JSON array.  ``deliver`` sends the
-    batches: :func:`judged_by_health`, or a function around
-    ``flowguard.sinks.http.deliver_with_failover``.
+    batches: :func:`posted` to collectors, or :func:`judged_by_health`.
     """
     text = W.envelope_json() if envelopes else F.col("event_json")
     events = (decode_events(bodies, keep=["relay", "request_id", "received_at"])

@@ -9,8 +9,26 @@ otherwise the query keeps running with the given processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_with_timers(spark: SparkSession) -> Iterator[None]:
+    """Queries started within use the state store that timers need; others keep theirs."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
 
 def configure(writer: DataStreamWriter, name: str, checkpoint: str, backfill: bool = True,
               processing_time: str | None = None) -> DataStreamWriter:
