@@ -31,8 +31,9 @@ from flowguard.session import fresh_location
 END_OF_DOCUMENT = 1
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20  # ids from which a chunk is closed; a document is never cut
-KNOWN_WORDS = 400_000  # encoded words each worker remembers
-KNOWN_PARTS = 800_000  # encoded parts of words each worker remembers
+KNOWN_BYTES = 50_000_000  # what each worker remembers of encoded words
+PARTS_BYTES = 100_000_000  # and of their parts, from which forgotten words are soon put together again
+ENTRY_BYTES = 120  # of a word or part in memory, besides its characters and ids
 SIGNS = ".,:;!?#*$%&|"
 CHUNK = ("part int, chunk int, doc_ids array<long>, lengths array<long>, "
          "plane_ends array<long>, planes binary")
@@ -43,7 +44,8 @@ def cut_signs(word: bytes) -> tuple[str, str]:
     there anyway and ignores case, so many words have the same first part."""
     text = word.decode("utf-8", "replace")
     core = text.rstrip(SIGNS)
-    if not core or not core[-1].isalnum():
+    # Lower case can end in a combining mark, which belongs to the sign after it.
+    if not core or not core[-1].lower()[-1].isalnum():
         core = text
     return core.lower() if core.isascii() else core, text[len(core):]
 
@@ -63,8 +65,10 @@ def word_encoder(path: str):
     plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     known: dict[bytes, bytes] = {}
     parts: dict[str, bytes] = {}
+    held = held_parts = 0
 
     def learn(words: set[bytes]) -> None:
+        nonlocal held, held_parts
         cuts = [cut_signs(word) for word in words]
         new = {part for cut in cuts for part in cut if part not in parts}
         letters = {part for part in new if part.isascii() and part.isalpha()}
@@ -72,17 +76,23 @@ def word_encoder(path: str):
             found = encoder.encode_batch_fast(some, add_special_tokens=False)
             parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(some, found))
         known.update((word, parts[a] + parts[b]) for word, (a, b) in zip(words, cuts))
+        # About one id for three characters.
+        held += ENTRY_BYTES * len(words) + 2 * sum(map(len, words))
+        held_parts += ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
 
     def encode(texts: list[bytes]) -> Iterator[np.ndarray]:
+        nonlocal held, held_parts
         for text in texts:
-            words = text.split()
+            words = text.lower().split()  # the tokenizer ignores case
             if new := set(words).difference(known):
                 learn(new)
             yield np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
-            if len(known) > KNOWN_WORDS:
+            if held > KNOWN_BYTES:
                 known.clear()
-            if len(parts) > KNOWN_PARTS:
+                held = 0
+            if held_parts > PARTS_BYTES:
                 parts.clear()
+                held_parts = 0
 
     return encode
 
@@ -107,7 +117,7 @@ def unpack(ends: list[int], planes: bytes) -> np.ndarray:
 
 def write_tokens(documents: DataFrame, tokenizer: str, location: str, partitions: int) -> None:
     """Encode all rows of ``documents`` and write their chunks to ``location``,
-    in ascending order of ``doc_id`` (null first) over ``partitions`` parts.
+    in ascending order of ``doc_id`` (null first) and text over ``partitions`` parts.
 
     Each document ends with :data:`END_OF_DOCUMENT`; a null text has only that.
     """
@@ -125,8 +135,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, location: str, partitions
                 "part": part, "chunk": number, "doc_ids": doc_ids, "lengths": list(map(len, ids)),
                 "plane_ends": ends, "planes": planes}], schema=schema)
 
-        for batch in batches:
-            rows = batch.to_pydict()
+        for rows in (b.slice(at, 500).to_pydict() for b in batches for at in range(0, b.num_rows, 500)):
             for doc_id, part, found in zip(rows["doc_id"], rows["part"], encode(rows["text"])):
                 doc_ids.append(doc_id)
                 ids.append(np.append(found, np.uint32(END_OF_DOCUMENT)))
@@ -138,7 +147,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, location: str, partitions
             yield close()
 
     ordered = (with_text_bytes(documents, "doc_id").repartitionByRange(partitions, "doc_id")
-               .sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id()))
+               .sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id()))
     ordered.mapInArrow(chunks, CHUNK).write.option("compression", "none").parquet(location)
 
 
@@ -179,7 +188,8 @@ def token_store_report(spark: SparkSession, folder: str, tokenizer: str | None =
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = read_table(spark, folder, "documents")
     location = fresh_location(spark, "token-ids")
-    write_tokens(documents, path, location, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    scanned = documents.rdd.getNumPartitions()  # grows with the table
+    write_tokens(documents, path, location, max(scanned, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def rows(batch: dict) -> dict:
         ids = [np.asarray(i, "<u4") for i in batch["ids"]]
