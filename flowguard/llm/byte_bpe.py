@@ -86,6 +86,19 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     return map_batches(encoded.select("doc_id", "ids"), rows, "doc_id long, ids array<int>, decoded binary")
 
 
+def code_texts(documents: DataFrame, ranks: str) -> DataFrame:
+    """What :func:`decode_ids` makes of :func:`encode_texts`, by the same workers."""
+    name = shipped(documents.sparkSession, ranks)
+
+    def rows(batch: dict) -> dict:
+        path = SparkFiles.get(name)
+        ids, table = list(map(text_encoder(path), batch["text"])), token_bytes(path)
+        return {"doc_id": batch["doc_id"], "ids": ids,
+                "decoded": [b"".join(map(table.__getitem__, i.tolist())) for i in ids]}
+
+    return map_batches(documents.select("doc_id", "text"), rows, "doc_id long, ids array<int>, decoded binary", at_once=250)
+
+
 def shipped(spark: SparkSession, path: str) -> str:
     """Send a small file of the driver to all executors; its name there."""
     spark.sparkContext.addFile(path)

@@ -59,16 +59,17 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of equal texts, that of the
-    smallest ``doc_id``; all columns stay as they are."""
-    found = stored(exact_duplicates(documents), "exact-duplicates").where("kept")
-    extra = found.where("group_size > 1").groupBy("doc_id", "text_sha256").count().where("count > 1")
-    left = documents.join(found.select(F.col("doc_id").alias("__kept_id")).distinct(),
-                          F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi")
-    if extra.isEmpty():
-        return left
-    return (left.withColumn("__body", normalized(F.col("text")))
-            .dropDuplicates(["doc_id", "__body"]).drop("__body"))
+    """``documents`` with one row of each group of equal texts, that of the smallest
+    ``doc_id``; a row without one stays only if the whole group lacks ids.  All columns
+    stay as they are.  Only texts whose fingerprint is repeated are shuffled."""
+    text = normalized(F.col("text"))
+    prints = documents.select(F.xxhash64(text).alias("fingerprint"))
+    repeated = stored(repeated_fingerprints(prints, documents.count()).select(F.col("fingerprint").alias("__print")),
+                      "repeated-fingerprints")
+    found = F.xxhash64(text) == F.col("__print")
+    first = F.min_by(F.struct(*documents.columns), F.struct(F.isnull("doc_id"), "doc_id"))
+    kept = documents.join(repeated, found, "left_semi").groupBy(text.alias("__body")).agg(first.alias("__row"))
+    return documents.join(repeated, found, "left_anti").unionByName(kept.select("__row.*"))
 
 
 def repeated_fingerprints(fingerprints: DataFrame, total: int) -> DataFrame:
