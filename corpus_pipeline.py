@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowguard.llm.byte_bpe import decode_ids, default_ranks, encode_texts
+from flowguard.llm.byte_bpe import code_texts, default_ranks
 from flowguard.llm.common import read_table, stored
 from flowguard.llm.exact_dedup import drop_exact_duplicates
 from flowguard.llm.importance import keep_important
@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, with the bytes they decode to."""
-    return decode_ids(encode_texts(docs, default_ranks()), default_ranks())
+    return code_texts(docs, default_ranks())
 
 
 STAGES = [
