@@ -104,7 +104,8 @@ def learn(documents: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Model
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg((per_language / F.count("*")).alias("rate"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = labelled.join(sizes, "lang").where(chance < F.col("rate")).select("lang", "text")
+    # One row per language, so the texts stay where they are.
+    sample = labelled.join(F.broadcast(sizes), "lang").where(chance < F.col("rate")).select("lang", "text")
     # At most one row per language and feature.
     found = feature_counts(sample).toPandas()
     languages = tuple(sorted(found["lang"].unique()))
