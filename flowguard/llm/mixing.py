@@ -8,9 +8,9 @@ the sources one after another by the highest quotient of target over 1, 3, 5, ..
 it has words.  A source is cut into shards of bounded size, much larger than a
 block, each with its own quota of blocks.  The documents of
 a shard form a ring in an order fixed by a seed, and the shard's blocks are laid
-along that ring from its start; what they cover is taken.  The mix has whole
-documents only: where the blocks end within one, it is left out or comes whole,
-whichever is nearer.
+along that ring from its start; the documents they cover are taken.  The mix has whole
+documents only: what the blocks cover of the next one is made up for by the document
+of the shard that is closest to it in size.
 
 Everything is done with DataFrame functions.
 """
@@ -86,77 +86,115 @@ def block_quotas(targets: DataFrame, blocks: int | None = None) -> DataFrame:
             .select("source", F.greatest(F.col("sure") + F.col("won"), F.lit(1)).alias("quota"), "block"))
 
 
-def mix_sources(documents: DataFrame, blocks: int | None = None, seed: int = SEED) -> DataFrame:
-    """Per row of ``documents``: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` of its source, and ``taken``, the words that the
-    mix takes from it, repeats counted.  See :func:`lay_blocks`."""
-    return lay_blocks(documents, blocks, seed).drop("copies")
+def identity(documents: DataFrame) -> DataFrame:
+    """``documents`` with their ``__size`` in words and ``__key``: the ``doc_id``, or a
+    hash of the text where there is none."""
+    return documents.withColumns({"__key": F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")),
+                                  "__size": count_words(F.col("text"))})
+
 
+def place(seed: int) -> Column:
+    """Where a row lies on the ring of its shard."""
+    return F.struct(F.xxhash64(F.lit(seed), "__key").alias("at"), F.col("__key").alias("key"),
+                    F.col("__size").alias("size"))
 
-def lay_blocks(documents: DataFrame, blocks: int | None, seed: int) -> DataFrame:
-    """The columns of :func:`mix_sources` and ``copies``: how often the whole
-    document comes nearest to the words taken.  The first document of a source
-    has one copy at least, so no source is lost to rounding.
 
-    A null text has no words; rows without a source form one of their own.
-    Reruns agree.  Of rows that are equal in ``doc_id`` and size, it is open
-    which one is taken more.
+def lay_blocks(sized: DataFrame, blocks: int | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    """What each source and each of its shards takes of the mix, from rows with
+    ``source``, ``__key`` and ``__size``.
+
+    The blocks of a shard go round its ring ``rounds`` times and end after the row
+    ``last``; one more row, the ``filler``, brings the words taken closest to those
+    of the blocks.  The first shard of a source takes one row at least, so no source
+    is lost to rounding.
     """
-    sized = stored(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                                         F.count("*").alias("documents")))
+    # Rows that are alike are counted before they meet.
+    rows = sized.groupBy("source", "__key", "__size").agg((F.count("*") * F.col("__size")).alias("words"),
+                                                          F.count("*").alias("n"))
+    rows = stored(rows, "sizes")
+    targets = source_targets(rows.groupBy("source").agg(F.sum("words").alias("source_size"),
+                                                        F.sum("n").alias("documents")))
     quotas = block_quotas(targets, blocks)
+    shards = F.greatest(F.ceil((F.col("source_size") + F.col("documents")) / SHARD_SIZE), F.lit(1))
     plans = stored(targets.alias("t").join(quotas.alias("q"), F.col("t.source").eqNullSafe(F.col("q.source")), "left")
-                   .select("t.*", F.coalesce("q.quota", F.lit(0)).alias("quota"),
-                           F.coalesce("q.block", F.lit(0.0)).alias("block")), "source-plans")
-
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    shards = F.ceil((F.col("source_size") + F.col("documents")) / SHARD_SIZE)
-    dealt = (sized.alias("d").join(F.broadcast(plans).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-             .select("d.*", "p.source_size", "p.target", "p.quota", "p.block", order.alias("order"),
-                     F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), shards).alias("shard")))
+                   .select(F.col("t.source").alias("__source"), "t.source_size", "t.target",
+                           F.coalesce("q.quota", F.lit(0)).alias("quota"),
+                           F.coalesce("q.block", F.lit(0.0)).alias("block"), shards.alias("shards")), "source-plans")
+    dealt = in_shards(rows, plans, seed).withColumn("place", place(seed))
 
     # Blocks of the source, in the order of shards: each shard gets those that
     # begin within its part of the source.
-    per_shard = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"),
-                                                     F.first("source_size").alias("all"),
-                                                     F.first("quota").alias("quota"))
+    per_shard = dealt.groupBy("source", "shard").agg(
+        F.sum("words").alias("shard_size"), *(F.first(c).alias(c) for c in ("source_size", "quota", "block")))
     upto = F.sum("shard_size").over(Window.partitionBy("source").orderBy("shard"))
-    part = lambda words: F.round(F.col("quota").cast("double") * words / F.greatest("all", F.lit(1)))
-    shard_quotas = per_shard.select("source", "shard", "shard_size",
-                                    (part(upto) - part(upto - F.col("shard_size"))).alias("shard_quota"),
-                                    (part(upto - F.col("shard_size")) == 0).alias("leads"))
-
-    ring = (Window.partitionBy("d.source", "d.shard").orderBy("d.order", "d.doc_id", "d.size")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = (dealt.alias("d")
-              .join(shard_quotas.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
-                    & (F.col("d.shard") == F.col("s.shard")))
-              .select("d.*", "s.shard_size", "s.leads",
-                      F.least(F.col("s.shard_quota") * F.col("d.block"), F.col("s.shard_size") * MOST_REPEATS)
-                      .cast("long").alias("laid"),
-                      F.sum("d.size").over(ring).alias("end")))
-    rounds = F.floor(F.col("laid") / F.greatest("shard_size", F.lit(1)))
-    rest = F.col("laid") - rounds * F.col("shard_size")
-    partly = F.least("end", rest) - F.least(F.col("end") - F.col("size"), rest)
-    first = F.col("leads") & (F.col("end") == F.col("size")) & (F.col("laid") > 0)
-    copies = F.greatest(rounds + (2 * partly >= F.col("size")).cast("int"), first.cast("int"))
-    return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (rounds * F.col("size") + partly).cast("long").alias("taken"),
-                         F.when(F.col("size") > 0, copies).otherwise(0).cast("int").alias("copies"))
+    part = lambda words: F.round(F.col("quota").cast("double") * words / F.greatest("source_size", F.lit(1)))
+    before = part(upto - F.col("shard_size"))
+    laid = F.least((part(upto) - before) * F.col("block"), F.col("shard_size") * MOST_REPEATS).cast("long")
+    shard_plans = (per_shard.withColumn("laid", laid)
+                   .withColumn("rounds", F.floor(F.col("laid") / F.greatest("shard_size", F.lit(1))))
+                   .select(F.col("source").alias("__source"), F.col("shard").alias("__shard"), "rounds",
+                           (F.col("laid") - F.col("rounds") * F.col("shard_size")).alias("rest"),
+                           ((before == 0) & (F.col("laid") > 0) & (F.col("rounds") == 0)).alias("leads")))
+
+    ring = Window.partitionBy("source", "shard")
+    on_ring = (dealt.join(shard_plans, F.col("source").eqNullSafe(F.col("__source")) & (F.col("shard") == F.col("__shard")))
+               .where("__size > 0")
+               .withColumn("end", F.sum("words").over(ring.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("open", F.col("rest") - F.coalesce(F.max(F.when(F.col("end") <= F.col("rest"), F.col("end")))
+                                                              .over(ring), F.lit(0))))
+    inside = F.col("end") <= F.col("rest")
+    misses = F.abs(F.col("words") - F.col("open"))
+    alone = F.col("leads") & (F.col("open") == F.col("rest"))
+    fills = ~inside & ((misses < F.col("open")) | alone)
+    bounds = on_ring.groupBy("source", "shard").agg(
+        F.first("rounds").alias("rounds"), F.max(F.when(inside, F.col("place"))).alias("last"),
+        F.min(F.when(fills, F.struct(misses.alias("misses"), "place")))["place"].alias("filler"))
+    return plans, stored(bounds.withColumnsRenamed({"source": "__source", "shard": "__shard"}), "shard-bounds")
+
+
+def in_shards(rows: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with the plan of their source and their ``shard`` in it."""
+    return (rows.join(plans, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
+            .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "__key"), F.col("shards"))))
+
+
+def with_copies(rows: DataFrame, plans: DataFrame, bounds: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with the struct ``__mix``: how many ``copies`` of each the mix takes, and
+    the ``source_size`` and ``target`` of its source.  Only the few bounds are moved."""
+    packed = plans.select("__source", F.struct("source_size", "target", "shards").alias("__plan"))
+    shard = F.pmod(F.xxhash64(F.lit(seed + 1), "__key"), F.col("__plan.shards"))
+    joined = (rows.join(packed, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
+              .withColumn("__in", shard)
+              .join(bounds.select("__source", "__shard", F.struct("rounds", "last", "filler").alias("__bound")),
+                    F.col("source").eqNullSafe(F.col("__source")) & (F.col("__in") == F.col("__shard")), "left"))
+    more = lambda test: F.coalesce(test, F.lit(False)).cast("int")
+    copies = (F.coalesce("__bound.rounds", F.lit(0)) + more(place(seed) <= F.col("__bound.last"))
+              + more(place(seed) == F.col("__bound.filler")))
+    return joined.withColumn("__mix", F.struct(F.when(F.col("__size") > 0, copies).otherwise(0).cast("int").alias("copies"),
+                                               "__plan.source_size", "__plan.target"))
+
+
+def mix_sources(documents: DataFrame, blocks: int | None = None, seed: int = SEED) -> DataFrame:
+    """Per row of ``documents``: ``doc_id``, ``source``, ``size`` (words),
+    ``source_size``, ``target`` of its source, ``copies``, how often the mix has the
+    document, and ``taken``, the words of these copies.
+
+    A null text has no words; rows without a source form one of their own.  Reruns
+    agree.  Rows that are alike in source, ``doc_id`` and size come equally often.
+    """
+    sized = stored(identity(documents).select("doc_id", "source", "__key", "__size"), "sized-rows")
+    return (with_copies(sized, *lay_blocks(sized, blocks, seed), seed)
+            .select("doc_id", "source", F.col("__size").alias("size"), "__mix.source_size", "__mix.target",
+                    "__mix.copies", (F.col("__mix.copies") * F.col("__size")).alias("taken")))
 
 
 def draw_mix(documents: DataFrame, blocks: int | None = None, seed: int = SEED) -> DataFrame:
     """The mix itself, with the columns of ``documents``: whole documents, each as
-    often as comes nearest to the words taken from it.  Rows that are equal in
-    ``doc_id``, null or not, and size all come as often as the one taken most."""
-    # A struct equals another one with the same null fields.
-    taken = stored(lay_blocks(documents, blocks, seed).where("copies > 0")
-                   .groupBy(F.struct("doc_id", F.col("size").alias("__size")).alias("__row"))
-                   .agg(F.max("copies").alias("__copies")), "taken")
-    return (documents.withColumn("__row", F.struct("doc_id", count_words(F.col("text")).alias("__size")))
-            .join(taken, "__row")
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(documents.columns))
+    often as :func:`mix_sources` says."""
+    rows = identity(documents)
+    plans = lay_blocks(rows.select("source", "__key", "__size"), blocks, seed)
+    return (with_copies(rows, *plans, seed).where("__mix.copies > 0")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__mix.copies")))).select(documents.columns))
 
 
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
