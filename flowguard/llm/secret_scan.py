@@ -53,8 +53,9 @@ ATOM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\w[\w.+/=-]*)"""
 # follows its equals sign is quoted or set off by a space, unlike in ``key: c2VjcmV0=``.
 ONE_TYPE = r"""(?:&(?:'\w+[ \t]+)?)?[A-Za-z_](?:[\w.]|::)*(?:[\[<](?:[^"'\n=:]|::)*[\]>])?(?:\[\])*\??"""
 TYPED = rf""":[ \t]*{ONE_TYPE}(?:[ \t]*\|[ \t]*{ONE_TYPE})*(?:[ \t]*=[ \t]*(?=["'])|[ \t]+=[ \t]+)"""
-STATEMENT = re.compile(rf"""["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?:{TYPED}|=>|:=|=|:)[ \t]*"""
-                       rf"""({ATOM}(?:[ \t]*\+[ \t]*{ATOM})*)""", re.ASCII)
+# A name without a value matches too, so that no long word is tried again from each of its letters.
+STATEMENT = re.compile(rf"""["']?([A-Za-z_][\w.-]*+)(?:["']?[ \t]*(?:{TYPED}|=>|:=|=|:)[ \t]*"""
+                       rf"""({ATOM}(?:[ \t]*\+[ \t]*{ATOM})*))?""", re.ASCII)
 ATOMS = re.compile(ATOM, re.ASCII)
 
 
@@ -76,23 +77,36 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 def literal_spans(text: str) -> list[Span]:
     """Literals whose score as the value of a sensitive name is high enough."""
-    constants: dict[str, tuple[tuple[int, int], ...]] = {}
+    # The literals of each constant, in order; a repeated one counts once.
+    constants: dict[str, dict[tuple[int, int], None]] = {}
     found = set()
+
+    def judge(name: str) -> None:
+        weight = name_weight(name)
+        if weight and weight * literal_strength("".join(text[a:b] for a, b in constants[name])) >= SECRET_SCORE:
+            found.update(constants[name])
+
     for statement in STATEMENT.finditer(text):
         name, start = statement[1], statement.start(2)
-        parts: tuple[tuple[int, int], ...] = ()
-        for atom in ATOMS.finditer(statement[2]):
+        if start < 0:
+            continue
+        atoms = list(ATOMS.finditer(statement[2]))
+        if name in constants and atoms[0][0] == name:
+            parts = constants[name]  # a constant that only grows is judged once
+            atoms = atoms[1:]
+        else:
+            if name in constants:
+                judge(name)
+            parts = {}
+        for atom in atoms:
             if atom[0] in constants:
-                parts += constants[atom[0]]
+                parts |= constants[atom[0]]
             else:
                 quoted = atom[0][0] in "\"'"
-                parts += ((start + atom.start() + quoted, start + atom.end() - quoted),)
-        constants[name] = parts[:64]
-        weight = name_weight(name)
-        if weight:
-            value = "".join(text[a:b] for a, b in parts)
-            if weight * literal_strength(value) >= SECRET_SCORE:
-                found.update(parts)
+                parts[start + atom.start() + quoted, start + atom.end() - quoted] = None
+        constants[name] = parts
+    for name in constants:
+        judge(name)
     return in_order([Span("literal", a, b) for a, b in found if b > a])
 
 
