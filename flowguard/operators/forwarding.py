@@ -125,18 +125,23 @@ def order_endpoints(batches: DataFrame, endpoints: DataFrame,
     given).  The order is random-looking, differs per batch and is
     reproducible.
 
-    The pool is a configuration table; it is attached through an
-    equi-join on a pool tag.
+    The pool is a configuration table; it is attached to each batch as one array,
+    so batches are neither shuffled nor joined.
     """
-    pool = endpoints.select(F.lit(1).alias("_pool"), "endpoint_id", "url")
-    tagged = batches.withColumn("_pool", F.lit(1))
-    pairs = tagged.join(pool, "_pool").drop("_pool")
+    pool = endpoints.agg(F.collect_list(F.struct("url", "endpoint_id"))).scalar()
     parts = ([F.lit(seed)] if seed is not None else []) + [F.col(c).cast("string")
                                                             for c in shard_by]
-    parts += [F.col("batch_no").cast("string"), F.col("url")]
-    h = F.md5(F.concat_ws(":", *parts))
-    w = Window.partitionBy(*shard_by, "batch_no").orderBy(h, F.col("url"))
-    return pairs.withColumn("rank", F.row_number().over(w))
+    parts.append(F.col("batch_no").cast("string"))
+
+    def with_hash(endpoint: Column) -> Column:
+        return F.struct(F.md5(F.concat_ws(":", *parts, endpoint["url"])).alias("_h"),
+                        endpoint["url"].alias("url"), endpoint["endpoint_id"].alias("endpoint_id"))
+
+    ordered = F.array_sort(F.transform("_pool", with_hash))
+    ranked = batches.withColumn("_pool", pool).select(
+        *batches.columns, F.posexplode(ordered).alias("_pos", "_e"))
+    return ranked.select(*batches.columns, "_e.endpoint_id", "_e.url",
+                         (F.col("_pos") + 1).alias("rank"))
 
 
 def _health_lookup(ranked: DataFrame, health: DataFrame, time_col: str) -> DataFrame:
