@@ -130,19 +130,21 @@ def latest(spark: SparkSession, location: str, schema: T.StructType, keys: list[
 
 
 def snapshot_if_due(spark: SparkSession, location: str, schema: T.StructType, keys: list[str],
-                    values: list[str], epoch_id: int, every: int | None = None) -> None:
+                    values: list[str], epoch_id: int, every: int | None = None,
+                    keep: str = "true") -> None:
     """After epoch ``epoch_id`` is written, store the latest value per key
     as a snapshot when this epoch is one that takes snapshots.
 
     The snapshot is the previous snapshot plus the epochs since, all
     committed, so writing it again after a restart gives the same rows.
     Columns of ``schema`` outside ``keys`` and ``values`` are stored as NULL.
+    Keys whose latest values don't meet ``keep`` are forgotten.
     """
     every = every or SNAPSHOT_EVERY
     if (epoch_id + 1) % every:
         return
     latest = _latest_since(spark, location, schema, keys, values, epoch_id + 1,
-                           epoch_id - every)
+                           epoch_id - every).where(keep)
     others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
               if f.name not in keys and f.name not in values]
     write_epoch(latest.select(*keys, *values, *others).select(*schema.fieldNames()),

@@ -34,11 +34,14 @@ def test_latest_reading_takes_equal_times_and_the_largest_id(spark):
         ("same slot", 5), ("unknown", None)]
 
 
-@pytest.mark.parametrize("limit, periods, still_open", [
+@pytest.mark.parametrize("every", [1, 2, 32])
+@pytest.mark.parametrize("limit, periods, written", [
     ("1 hour", [("a", at(0), at(100), 3, 1), ("a", at(500), at(500), 1, 0), ("b", at(5), at(5), 0, 1)],
-     {("a", at(500))}),
-    (None, [("a", at(0), at(500), 4, 1), ("b", at(5), at(5), 0, 1)], {("a", at(0)), ("b", at(5))})])
-def test_counters_of_idle_files_leave_the_state(spark, limit, periods, still_open):
+     [{("a", at(0)), ("b", at(5))}, {("a", at(0)), ("b", None)}, {("a", at(500))}]),
+    (None, [("a", at(0), at(500), 4, 1), ("b", at(5), at(5), 0, 1)],
+     [{("a", at(0)), ("b", at(5))}, {("a", at(0))}, {("a", at(0))}])])
+def test_only_changed_counters_are_written_and_idle_ones_leave(spark, monkeypatch, every, limit, periods, written):
+    monkeypatch.setattr(epochs, "SNAPSHOT_EVERY", every)
     sink = PeriodCounts(fresh_location(spark, "periods"), limit)
     sink.prepare(spark)
     waves = [[("a", at(0), True), ("a", at(0), True), ("b", at(5), False), ("a", at(40), False)],
@@ -48,8 +51,9 @@ def test_counters_of_idle_files_leave_the_state(spark, limit, periods, still_ope
         sink(batch, epoch)
         sink(batch, epoch)  # a replay changes nothing
     assert sorted(map(tuple, sink.periods(spark).collect())) == periods
-    state = epochs.read_epochs(spark, sink.open, PERIODS).where("epoch_id = 2").collect()
-    assert {(r["filename"], r["first_landed_at"]) for r in state} == still_open
+    rows = epochs.read_epochs(spark, sink.open, PERIODS).collect()
+    assert [{(r["filename"], r["first_landed_at"]) for r in rows if r["epoch_id"] == epoch}
+            for epoch in range(len(waves))] == written
 
 
 def test_a_delivered_letter_is_not_sent_again(spark, odd):
