@@ -6,8 +6,8 @@ finds all lexicon entries in one pass; entries are beginnings of words, so they
 cover inflected forms.  Matches inside an exception phrase do not count.  The sum
 of weights, taken relative to the text's length, is turned into a probability.
 
-Entries, weights and the final curve are learned from labelled documents, of
-which near copies count once.
+Entries, weights, exception phrases and the final curve are learned from labelled
+documents, of which near copies count once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 from zlib import crc32
 
@@ -33,7 +35,9 @@ LEAST_WEIGHT = math.log(10)  # log of how much more frequent it is in toxic docu
 LEXICON_SIZE = 5000
 TOXIC_FROM = 0.7  # score from which a document counts as toxic
 
-# Harmless phrases that hold a harsh word.
+LEAST_HARMLESS = 5  # harmless documents, and no toxic one, that a learned exception is in
+
+# Harmless phrases that hold a harsh word, known beforehand.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "circus clown", "pond scum",
               "soap scum", "sore loser")
 
@@ -57,6 +61,7 @@ def folding() -> dict[int, str]:
 
 FOLDING = folding()
 WORDS = re.compile(r"[^\W\d_]+")
+WORD_RUNS = re.compile(r"[^\W\d_]+(?: [^\W\d_]+)+")
 
 
 def fold(text: str) -> str:
@@ -95,7 +100,11 @@ def density(text: str | None, model: Model) -> float:
         if start and folded[start - 1].isalpha():
             continue
         (found if weight else excused).append((start, end, weight))
-    total = sum(w for a, b, w in found if not any(x <= a and b <= y for x, y, _ in excused))
+    excused.sort()
+    starts = [start for start, _, _ in excused]
+    # How far the exceptions that begin up to here reach.
+    reach = [-1, *accumulate((end for _, end, _ in excused), max)]
+    total = sum(w for a, b, w in found if reach[bisect_right(starts, a)] < b)
     return math.log1p(1000 * total / len(text.split())) if total else 0.0
 
 
@@ -179,6 +188,31 @@ def without_nested(terms: dict[str, tuple[int, float]]) -> list[tuple[str, float
     return chosen
 
 
+def learn_exceptions(training: DataFrame, lexicon: tuple[tuple[str, float], ...]) -> tuple[str, ...]:
+    """Pairs of neighbouring words that hold a lexicon entry, yet occur in harmless
+    documents of ``training`` only."""
+    stems = {stem for stem, _ in lexicon}
+    sizes = {len(stem) for stem in stems}
+
+    def rows(batch: dict) -> dict:
+        counts: dict[str, list[int]] = {}
+        for text, toxic in zip(batch["text"], batch["toxic"]):
+            pairs = set()
+            for run in WORD_RUNS.findall(fold(text or "")):
+                words = run.split(" ")
+                harsh = [any(w[:n] in stems for n in sizes) for w in words]
+                pairs |= {f"{words[i]} {words[i + 1]}" for i in range(len(words) - 1) if harsh[i] or harsh[i + 1]}
+            for pair in pairs:
+                counts.setdefault(pair, [0, 0])[toxic == 1] += 1
+        return {"pair": list(counts), "other": [n[0] for n in counts.values()],
+                "toxic": [n[1] for n in counts.values()]}
+
+    found = map_batches(training.select("text", "toxic"), rows, "pair string, other long, toxic long", at_once=10_000)
+    harmless = (found.groupBy("pair").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+                .where((F.col("toxic") == 0) & (F.col("other") >= LEAST_HARMLESS)))
+    return tuple(sorted(r["pair"] for r in harmless.collect()))
+
+
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a lightly ridged logistic regression."""
     design, beta = np.c_[np.ones(len(x)), x], np.zeros(2)
@@ -198,7 +232,8 @@ def learn(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING
     sample = labelled_sample(labels, "toxic", training_rows)
     texts = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "training")
     training = texts.drop("toxic").join(F.broadcast(distinct_rows(texts)), "doc_id")
-    model = Model(learn_lexicon(training), tuple(exceptions))
+    lexicon = learn_lexicon(training)
+    model = Model(lexicon, (*exceptions, *learn_exceptions(training, lexicon)))
 
     def rows(batch: dict) -> dict:
         return {"x": [density(t, model) for t in batch["text"]], "y": [int(t == 1) for t in batch["toxic"]]}
