@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def with_text_bytes(documents: DataFrame, *columns: str) -> DataFrame:
-    """The named columns and ``text`` as UTF-8 bytes; a null text is empty."""
+def with_text_bytes(documents: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns and ``text`` as UTF-8 bytes; a null text is empty."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return documents.select(*columns, text.alias("text"))
 

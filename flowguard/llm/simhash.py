@@ -16,7 +16,7 @@ import math
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.llm.common import map_batches, read_table, stored, with_text_bytes
@@ -68,9 +68,14 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def digest() -> Column:
+    """Tells rows of the same ``doc_id``, or without one, apart by their text."""
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed long) of every row.  A text
-    without words, or a null one, has the fingerprint zero."""
+    """``doc_id``, ``digest`` and ``fingerprint`` (a signed long) of every row.  A
+    text without words, or a null one, has the fingerprint zero."""
 
     def rows(batch: dict) -> dict:
         found, hashes, counts = [], [], []
@@ -84,9 +89,10 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
         if counts:
             found.append(majority_bits(np.concatenate(hashes), np.array(counts)))
         values = np.concatenate(found) if found else np.zeros(0, np.uint64)
-        return {"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)}
+        return {"doc_id": batch["doc_id"], "digest": batch["digest"], "fingerprint": values.view(np.int64)}
 
-    return map_batches(with_text_bytes(documents, "doc_id"), rows, "doc_id long, fingerprint long")
+    return map_batches(with_text_bytes(documents, "doc_id", digest().alias("digest")), rows,
+                       "doc_id long, digest binary, fingerprint long")
 
 
 def shared_masks(distance: int, blocks: int) -> list[int]:
@@ -217,35 +223,47 @@ def near_links(distinct: DataFrame, total: int, distance: int = MAX_DISTANCE,
             .groupBy("task").applyInPandas(link, "a long, b long"))
 
 
+def with_first(prints: DataFrame, distance: int, crowded: int = CROWDED) -> DataFrame:
+    """``prints`` (see :func:`fingerprints`) with ``first``: ``doc_id`` and ``digest`` of
+    the first row of the group.  Rows without ``doc_id`` come last."""
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    # Fingerprints are the nodes, so that rows without doc_id are linked like any other.
+    links = near_links(distinct.select("fingerprint", F.col("fingerprint").alias("node")), distinct.count(),
+                       distance, crowded)
+    groups = stored(distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
+                    .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")),
+                    "fingerprint-groups")
+    firsts = stored(groups.groupBy("group").agg(F.min("first").alias("first")), "first-rows")
+    named = stored(groups.drop("first").join(firsts, "group").drop("group"), "fingerprint-firsts")
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``fingerprint`` (16 hexadecimal
     digits) and ``component_id``, the smallest ``doc_id`` reachable over links
     between fingerprints at most ``distance`` bits apart.
 
-    Rows of equal fingerprint belong together; a row without ``doc_id`` gets
-    the component of its fingerprint if other rows give it one, else null.
+    Rows of equal fingerprint belong together.  Rows without ``doc_id`` are linked
+    too; ``component_id`` is null only if the whole group lacks ids.
     """
     prints = stored(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = stored(prints.where("doc_id is not null").groupBy("fingerprint")
-                      .agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    links = near_links(distinct, distinct.count(), distance, crowded)
-    components = connected_components(links)
-    named = stored(distinct.join(components, "node", "left")
-                   .select("fingerprint", F.coalesce("component", "node").alias("component_id")),
-                   "fingerprint-components")
-    return (prints.join(named, "fingerprint", "left")
+    return (with_first(prints, distance, crowded)
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+                    F.col("first.doc_id").alias("component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          distance: int = MAX_DISTANCE) -> DataFrame:
     """``documents`` with only the row of the smallest ``doc_id`` of each group
-    of near duplicates; rows without ``doc_id`` stay."""
-    found = near_duplicates(documents, shingle_words, distance)
-    dropped = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return documents.join(dropped, "doc_id", "left_anti")
+    of near duplicates, or one without ``doc_id`` if the whole group lacks ids.
+    Rows that are alike in both ``doc_id`` and text stay or go together."""
+    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
+    later = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("digest") != F.col("first.digest"))
+    dropped = stored(with_first(prints, distance).where(later)
+                     .select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest")).distinct(), "near-copies")
+    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("__id")) & (digest() == F.col("__digest")), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
