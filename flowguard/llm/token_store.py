@@ -34,6 +34,7 @@ CHUNK_IDS = 1 << 20  # ids from which a chunk is closed; a document is never cut
 KNOWN_BYTES = 50_000_000  # what each worker remembers of encoded words
 PARTS_BYTES = 100_000_000  # and of their parts, from which forgotten words are soon put together again
 ENTRY_BYTES = 120  # of a word or part in memory, besides its characters and ids
+ENCODED_AT_ONCE = 2000
 SIGNS = ".,:;!?#*$%&|"
 CHUNK = ("part int, chunk int, doc_ids array<long>, lengths array<long>, "
          "plane_ends array<long>, planes binary")
@@ -56,12 +57,12 @@ def word_encoder(path: str):
     ``path``, for lower-case vocabularies that never join characters across white
     space: each part of a word is encoded once and remembered."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    from tokenizers import Tokenizer, pre_tokenizers
 
-    tokenizer, plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = plain.encode_special_tokens = True
-    # Lower-case ASCII letters need no normalizing or splitting.
-    plain.normalizer = normalizers.Sequence([])
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    # Lower-case ASCII letters need no normalizing or splitting.  The vocabulary is shared.
+    plain = Tokenizer(tokenizer.model)
     plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     known: dict[bytes, bytes] = {}
     parts: dict[str, bytes] = {}
@@ -72,9 +73,11 @@ def word_encoder(path: str):
         cuts = [cut_signs(word) for word in words]
         new = {part for cut in cuts for part in cut if part not in parts}
         letters = {part for part in new if part.isascii() and part.isalpha()}
-        for encoder, some in ((plain, list(letters)), (tokenizer, list(new - letters))):
-            found = encoder.encode_batch_fast(some, add_special_tokens=False)
-            parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(some, found))
+        for encoder, some in ((plain, letters), (tokenizer, new - letters)):
+            # An encoding takes far more memory than its ids, so few are held at once.
+            for group in itertools.batched(some, ENCODED_AT_ONCE):
+                found = encoder.encode_batch_fast(group, add_special_tokens=False)
+                parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(group, found))
         known.update((word, parts[a] + parts[b]) for word, (a, b) in zip(words, cuts))
         # About one id for three characters.
         held += ENTRY_BYTES * len(words) + 2 * sum(map(len, words))
