@@ -119,3 +119,9 @@ def test_decode_flow_json_odd_lines(spark):
     got = _spark_rows(decode_flow_json(df, keep=["object_path", "line_no"]))
     for i, body in enumerate(ODD_LINES):
         assert got[("obj", i)] == decode(body), body
+
+
+def test_a_filter_on_malformed_lines_parses_each_body_once(spark, capsys):
+    lines = spark.range(3).selectExpr("cast(id as string) as body")
+    decode_flow_json(lines, keep=["body"]).where("malformed").explain()
+    assert capsys.readouterr().out.lower().count("parsejson") == 1
