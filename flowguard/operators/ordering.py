@@ -16,11 +16,30 @@ into fixed-width ranges ("buckets"):
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of one key per bucket when order values are dense and unique.
 DEFAULT_BUCKET_WIDTH = 1 << 17
+# Rows that a task should sort or group at once.
+TASK_ROWS = 1 << 19
+
+
+def in_small_tasks(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out by ``columns``, about ``TASK_ROWS`` rows to a task; with no
+    more rows than that, it stays as it is.
+
+    Spark sizes its tasks by compressed bytes.  Flow rows compress so well that one
+    such task may hold many millions of them, which then take gigabytes of memory.
+    """
+    tasks = math.ceil(df.count() / TASK_ROWS)
+    if tasks <= 1:
+        return df
+    # With fewer tasks than usual, Spark would deal the rows out again for a join.
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(tasks, usual), *columns)
 
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str,
@@ -39,6 +58,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str,
     # join of their own, and the join and the window share one shuffle.
     staged = df.select("*", *[values[n].cast("bigint").alias(f"_v_{n}") for n in names],
                        F.struct(*keys, bucket.alias("_bucket")).alias("_group"))
+    rows = in_small_tasks(staged, "_group")
     partial = (staged.groupBy("_group")
                .agg(*[F.coalesce(F.sum(f"_v_{n}"), F.lit(0)).alias(f"_p_{n}") for n in names])
                .select("_group.*", *[f"_p_{n}" for n in names]))
@@ -55,7 +75,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str,
     offsets = [(F.col(f"_r_{n}") - F.col(f"_p_{n}")).alias(f"_o_{n}") for n in names]
     if with_totals:
         offsets += [F.col(f"_r_{n}_total").alias(f"_t_{n}") for n in names]
-    joined = staged.join(sums.select(F.struct(*keys, "_bucket").alias("_group"), *offsets), "_group")
+    joined = rows.join(sums.select(F.struct(*keys, "_bucket").alias("_group"), *offsets), "_group")
     within = (Window.partitionBy("_group").orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = [F.col(c) for c in df.columns]

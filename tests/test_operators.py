@@ -5,10 +5,14 @@ from __future__ import annotations
 
 import ipaddress
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowguard.functions.addresses import ipv4_number
+from flowguard.operators import ordering
+from flowguard.operators.changelog import running_metric_changelog
 from flowguard.operators.compliance import (cidr_ranges, non_whitelisted_flows,
                                             whitelisted_flows, with_cidr_flags)
 from flowguard.operators.ordering import running_totals, sequence_numbers
@@ -129,3 +133,22 @@ def test_subnet_filters_with_odd_whitelists(spark):
         assert out == {i for i, s in enumerate(subnets) if s is not None and s not in listed}
         out_null = {r.seq for r in non_whitelisted_flows(df, whitelist, keep_null=True).collect()}
         assert out_null == {i for i, s in enumerate(subnets) if s not in listed}
+
+
+def tasks_of(df):
+    """How many rows of ``df`` each task gives."""
+    return Counter(r["task"] for r in df.select("*", F.spark_partition_id().alias("task")).collect())
+
+
+@pytest.mark.parametrize("running, rows", [(running_metric_changelog, 3800)])
+def test_running_counts_are_dealt_out_to_small_tasks(spark, monkeypatch, running, rows):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    small_joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    flows = spark.range(2000).selectExpr("id as seq", "concat('f', id % 200) as filename", "'subnet-a' as subnet")
+    try:
+        sizes = tasks_of(running(flows))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small_joins)
+    assert sum(sizes.values()) == rows
+    assert max(sizes.values()) < 2 * 250
