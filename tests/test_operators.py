@@ -15,6 +15,7 @@ from flowguard.operators import ordering
 from flowguard.operators.changelog import running_metric_changelog
 from flowguard.operators.compliance import (cidr_ranges, non_whitelisted_flows,
                                             whitelisted_flows, with_cidr_flags)
+from flowguard.operators.metrics import running_compliance_counts
 from flowguard.operators.ordering import running_totals, sequence_numbers
 
 # Made-up whitelist entries: nested, disjoint, host-bit and malformed ranges.
@@ -140,7 +141,8 @@ def tasks_of(df):
     return Counter(r["task"] for r in df.select("*", F.spark_partition_id().alias("task")).collect())
 
 
-@pytest.mark.parametrize("running, rows", [(running_metric_changelog, 3800)])
+@pytest.mark.parametrize("running, rows", [(running_metric_changelog, 3800),
+                                           (running_compliance_counts, 2000)])
 def test_running_counts_are_dealt_out_to_small_tasks(spark, monkeypatch, running, rows):
     monkeypatch.setattr(ordering, "TASK_ROWS", 100)
     small_joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
