@@ -15,6 +15,7 @@ from flowguard.operators import ordering
 from flowguard.operators.changelog import running_metric_changelog
 from flowguard.operators.compliance import (cidr_ranges, non_whitelisted_flows,
                                             whitelisted_flows, with_cidr_flags)
+from flowguard.operators.intake import RECORD_COPY_COLUMNS, repeated_flow_records
 from flowguard.operators.metrics import running_compliance_counts
 from flowguard.operators.ordering import running_totals, sequence_numbers
 
@@ -154,3 +155,14 @@ def test_running_counts_are_dealt_out_to_small_tasks(spark, monkeypatch, running
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small_joins)
     assert sum(sizes.values()) == rows
     assert max(sizes.values()) < 2 * 250
+
+
+def test_copies_dealt_out_to_small_tasks_are_counted_together(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 10)
+    others = [c for c in RECORD_COPY_COLUMNS if c != "object_path"]
+    records = spark.range(90).selectExpr("id as seq", "if(id < 30, 'o', concat('o', id)) as object_path",
+                                         *[f"cast(null as string) as {c}" for c in others])
+    found = repeated_flow_records(records)
+    assert [(r["first_seq"], r["copies"]) for r in found.collect()] == [(0, 30)]
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
