@@ -122,7 +122,7 @@ def walk(group: dict, block: dict, same_label: bool, least_percent: int | None,
         fits &= group["ids"][owner[open_], None] != block["ids"][some]
         query, row = np.nonzero(fits)
         found = best_of(np.r_[found, np.c_[open_[query], scores[query, row], block["ids"][some[row]]]], most)
-        full = np.flatnonzero(found[most - 1:, 0] == found[:len(found) - most + 1, 0]) + most - 1
+        full = np.flatnonzero(found[most - 1:, 0] == found[:max(0, len(found) - most + 1), 0]) + most - 1
         needed[found[full, 0]] = found[full, 1]
     return {"anchor_id": group["ids"][owner[found[:, 0]]], "ceiling": ceiling[found[:, 0]],
             "found_id": found[:, 2], "score": found[:, 1]}
@@ -137,7 +137,11 @@ def unpacked(row: dict) -> dict:
 def best_matches(groups: DataFrame, blocks: DataFrame, n_blocks: int, same_label: bool,
                  least_percent: int | None, most: int) -> DataFrame:
     """Every group of anchors against every block of the table, then the ``most``
-    best rows for each anchor and ceiling over all blocks."""
+    best rows for each anchor and ceiling over all blocks.
+
+    The groups are copied for every block, which Spark does not foresee: left to
+    itself, it takes them for small and broadcasts all copies.
+    """
     schema = arrow_schema(groups.sparkSession, FOUND)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +155,7 @@ def best_matches(groups: DataFrame, blocks: DataFrame, n_blocks: int, same_label
     meeting = (groups.select(F.struct(*columns).alias("anchors"))
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(n_blocks - 1, 0)))))
                .repartition(max(n_blocks, 1), "block")
-               .join(blocks.select("block", F.struct(*columns).alias("rows")), "block"))
+               .join(blocks.select("block", F.struct(*columns).alias("rows")).hint("shuffle_hash"), "block"))
     order = Window.partitionBy("anchor_id", "ceiling").orderBy(F.desc("score"), "found_id")
     return (meeting.select("anchors", "rows").mapInArrow(run, FOUND)
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most))

@@ -69,3 +69,15 @@ def test_no_rows(spark):
 def test_products_beyond_doubles_are_exact():
     a = np.array([[2.0 ** 30, 1.0]])
     assert negatives.inner_products(a, a + 1)[0, 0] == (1 << 30) * ((1 << 30) + 1) + 2
+
+
+def test_a_block_with_fewer_matches_than_asked_for():
+    rows = {"ids": np.arange(4), "labels": np.array([1, 1, 1, 1]), "vectors": np.eye(4) + 1, "ceilings": [[9]] + [[]] * 3}
+    assert negatives.walk(rows, rows, True, None, 5)["found_id"].tolist() == [1, 2, 3]
+
+
+def test_copies_of_anchors_are_not_broadcast(spark, capsys):
+    groups = spark.createDataFrame([], negatives.PACKED)
+    blocks = spark.createDataFrame([], f"{negatives.PACKED}, block int")
+    negatives.best_matches(groups, blocks, 3, True, None, 5).explain()
+    assert "Broadcast" not in capsys.readouterr().out
